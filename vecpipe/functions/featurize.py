@@ -66,16 +66,19 @@ def fft_features(vec) -> Column:
 class RandomFFTRecipe:
     """Featurizing recipe: per block, seeded sign flip, real FFT half-spectrum, rectifier.
 
-    ``seeds`` holds one sign seed per block; the outputs of the blocks are
-    concatenated in order. The defaults are the standard single block: seed 0,
-    784 inputs, 512 outputs, ReLU, 10 classes.
+    All blocks draw their signs from one generator seeded with ``seed``: block
+    ``b`` uses signs ``b * width`` to ``(b + 1) * width - 1`` of its sequence, so
+    the first block is the single-block recipe and the others are independent
+    flips. The outputs of the blocks are concatenated in order. The defaults are
+    the standard single block: seed 0, 784 inputs, 512 outputs, ReLU, 10 classes.
     """
 
     width: int = 784
-    seeds: tuple[int, ...] = (0,)
+    seed: int = 0
     floor: float = 0.0
     alpha: float = 0.0
     num_classes: int = 10
+    blocks: int = 1
 
     @property
     def block_width(self) -> int:
@@ -83,10 +86,10 @@ class RandomFFTRecipe:
 
     @property
     def feature_width(self) -> int:
-        return self.block_width * len(self.seeds)
+        return self.block_width * self.blocks
 
     def sign_blocks(self) -> np.ndarray:
-        return np.stack([sign_vector(s, self.width) for s in self.seeds])
+        return sign_vector(self.seed, self.width * self.blocks).reshape(self.blocks, self.width)
 
     def featurizer(self):
         """A picklable ``matrix -> matrix`` kernel carrying the signs with it."""

@@ -30,3 +30,71 @@ def error_summary(predictions: DataFrame, *keys: str) -> DataFrame:
             "n_rows", F.coalesce(F.col("n_wrong"), F.lit(0).cast("bigint")).alias("n_wrong")
         )
     return grouped.withColumn("error_percent", error_percent_column(F.col("n_wrong"), F.col("n_rows")))
+
+
+def model_error_counts(
+    examples: DataFrame,
+    base,
+    models: dict,
+    input_width: int,
+    row_group: str | None = None,
+) -> DataFrame:
+    """``(model_key, n_rows, n_wrong)`` of several linear models in one pass over the examples.
+
+    ``base`` is a NumPy kernel shared by all models (for example sign flip and
+    FFT), computed once per batch; ``models`` maps a key to ``(post, W)`` where
+    ``post`` finishes the features (for example a rectifier) and ``W`` is the
+    weight matrix, or None for a model that could not be fitted (its rows are
+    counted, its errors are NULL). Without ``row_group`` every row is scored by
+    every model; with it, a row is scored only by the model whose key equals
+    its group. Counts are summed per task before the shuffle, so the shuffle
+    carries one row per task and model.
+    """
+    import numpy as np
+    import pyarrow as pa
+
+    from vecpipe.functions.arrays import as_array, to_matrix
+
+    keys = list(models)
+
+    def count(batches):
+        totals = {k: [0, 0] for k in keys}
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            x = to_matrix(batch.column(0), input_width, "model_error_counts")
+            label = as_array(batch.column(1)).to_numpy(zero_copy_only=False).astype(np.float64)
+            group = as_array(batch.column(2)).to_numpy(zero_copy_only=False) if row_group else None
+            y = base(x)
+            for k in keys:
+                post, w = models[k]
+                rows = slice(None) if group is None else group == k
+                yk, lk = y[rows], label[rows]
+                totals[k][0] += len(lk)
+                if w is None or len(lk) == 0:
+                    continue
+                scores = post(yk) @ w
+                if np.isnan(scores).any():
+                    raise ValueError("model_error_counts: NaN score")
+                totals[k][1] += int(((scores.argmax(axis=1) + 1).astype(np.float64) != lk).sum())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(keys, pa.int64()), pa.array([totals[k][0] for k in keys], pa.int64()),
+             pa.array([totals[k][1] for k in keys], pa.int64())],
+            names=["model_key", "n_rows", "n_wrong"],
+        )
+
+    cols = [F.col("features"), F.col("label")]
+    if row_group:
+        cols.append(F.col(row_group))
+    counts = (
+        examples.select(*cols)
+        .mapInArrow(count, "model_key bigint, n_rows bigint, n_wrong bigint")
+        .groupBy("model_key")
+        .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_wrong").alias("n_wrong"))
+    )
+    unfitted = [k for k in keys if models[k][1] is None]
+    if unfitted:
+        counts = counts.withColumn(
+            "n_wrong", F.when(F.col("model_key").isin(*unfitted), F.lit(None)).otherwise(F.col("n_wrong"))
+        )
+    return counts

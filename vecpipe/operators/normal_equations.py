@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from vecpipe.functions.arrays import as_array, to_matrix
 
 CELL_SCHEMA = "grp bigint, matrix string, i int, j int, value double"
+_PARTIAL_SCHEMA = "grp bigint, m tinyint, i int, j int, value double"
+# Matrix codes of the partial cells, named in the summed output.
+_MATRIX_NAMES = ("ata", "atb", "n")
 
 # Widest feature vector accepted by the fit: p^2 doubles of A^T A are held by
 # every task and once on the Spark driver.
@@ -37,12 +40,13 @@ def _emit_cells(groups: dict) -> list[pa.RecordBatch]:
             pa.RecordBatch.from_arrays(
                 [
                     pa.array(np.full(m, g, dtype=np.int64)),
-                    pa.array(["ata"] * len(iu) + ["atb"] * (p * k) + ["n"]),
+                    pa.array(np.concatenate([np.zeros(len(iu), np.int8), np.ones(p * k, np.int8),
+                                             [np.int8(2)]]).astype(np.int8)),
                     pa.array(np.concatenate([iu, ti, [0]]).astype(np.int32)),
                     pa.array(np.concatenate([ju, tj, [0]]).astype(np.int32)),
                     pa.array(np.concatenate([ata[iu, ju], atb.reshape(-1), [float(n)]])),
                 ],
-                names=["grp", "matrix", "i", "j", "value"],
+                names=["grp", "m", "i", "j", "value"],
             )
         )
     return out
@@ -61,7 +65,9 @@ def normal_equation_cells(
     ``features`` holds raw rows when ``featurizer`` (a NumPy ``matrix -> matrix``
     kernel) is given, otherwise the features themselves. ``target`` is a vector
     column, B. ``group`` (a bigint column) splits the statistics; without it all
-    rows form group 0. Row order and partitioning change only rounding.
+    rows form group 0. A featurizer may instead return a list of matrices, one
+    per variant of the features: every row then feeds every variant, and the
+    variant index is the group. Row order and partitioning change only rounding.
     """
     cols = [F.col(features).alias("a"), F.col(target).alias("b")]
     cols.append((F.col(group) if group else F.lit(0)).cast("bigint").alias("g"))
@@ -74,18 +80,20 @@ def normal_equation_cells(
                 continue
             a_raw = to_matrix(batch.column(0), input_width, "normal_equations")
             a = featurizer(a_raw) if featurizer is not None else a_raw
-            if a.shape[1] > MAX_FEATURE_WIDTH:
-                raise ValueError(f"feature width {a.shape[1]} exceeds {MAX_FEATURE_WIDTH}")
             b = to_matrix(batch.column(1), None, "normal_equations target")
-            g = as_array(batch.column(2)).to_numpy(zero_copy_only=False)
-            keys = np.unique(g)
-            for key in keys:
-                rows = g == key if len(keys) > 1 else slice(None)
-                ak, bk = a[rows], b[rows]
+            if isinstance(a, list):
+                parts = [(v, m, b) for v, m in enumerate(a)]
+            else:
+                g = as_array(batch.column(2)).to_numpy(zero_copy_only=False)
+                keys = np.unique(g)
+                parts = [(k, a[g == k], b[g == k]) if len(keys) > 1 else (k, a, b) for k in keys]
+            for key, ak, bk in parts:
+                if ak.shape[1] > MAX_FEATURE_WIDTH:
+                    raise ValueError(f"feature width {ak.shape[1]} exceeds {MAX_FEATURE_WIDTH}")
                 acc = groups.get(int(key))
                 if acc is None:
-                    acc = groups[int(key)] = [np.zeros((a.shape[1], a.shape[1])),
-                                              np.zeros((a.shape[1], b.shape[1])), 0]
+                    acc = groups[int(key)] = [np.zeros((ak.shape[1], ak.shape[1])),
+                                              np.zeros((ak.shape[1], bk.shape[1])), 0]
                 if acc[0].shape[0] != ak.shape[1] or acc[1].shape[1] != bk.shape[1]:
                     raise ValueError("normal_equations: rows of different widths in one table")
                 acc[0] += ak.T @ ak
@@ -93,11 +101,13 @@ def normal_equation_cells(
                 acc[2] += ak.shape[0]
         yield from _emit_cells(groups)
 
-    return (
-        prepared.mapInArrow(partials, CELL_SCHEMA)
-        .groupBy("grp", "matrix", "i", "j")
+    summed = (
+        prepared.mapInArrow(partials, _PARTIAL_SCHEMA)
+        .groupBy("grp", "m", "i", "j")
         .agg(F.sum("value").alias("value"))
     )
+    name = F.element_at(F.array(*[F.lit(n) for n in _MATRIX_NAMES]), F.col("m").cast("int") + 1)
+    return summed.select("grp", name.alias("matrix"), "i", "j", "value")
 
 
 def collect_statistics(cells: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray, int]]:

@@ -47,7 +47,7 @@ class StoredModel:
 
     @property
     def recipe(self) -> RandomFFTRecipe:
-        return RandomFFTRecipe(self.input_width, (self.sign_key,), self.floor, self.alpha, self.n_classes)
+        return RandomFFTRecipe(self.input_width, self.sign_key, self.floor, self.alpha, self.n_classes)
 
     def status(self, width: int = EXAMPLE_WIDTH) -> str:
         if self.input_width != width:
@@ -121,7 +121,7 @@ def _error_counts(examples: DataFrame, models: list[StoredModel]) -> DataFrame:
     width = models[0].input_width
     for m in models:
         by_key.setdefault(m.sign_key, []).append((m.model_id, m.floor, m.alpha, m.weights))
-    signs = {key: RandomFFTRecipe(width, (key,)).sign_blocks()[0] for key in by_key}
+    signs = {key: RandomFFTRecipe(width, key).sign_blocks()[0] for key in by_key}
 
     def count(batches):
         totals = {mid: [0, 0] for group in by_key.values() for mid, *_ in group}
