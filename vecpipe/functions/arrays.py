@@ -51,7 +51,7 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
     """``list<double>`` Arrow array with one row per matrix row."""
     matrix = np.ascontiguousarray(matrix, dtype=np.float64)
     n, d = matrix.shape
-    offsets = pa.array(np.arange(0, (n + 1) * d, d, dtype=np.int32) if n else np.zeros(1, np.int32))
+    offsets = pa.array((np.arange(n + 1, dtype=np.int64) * d).astype(np.int32))
     return pa.ListArray.from_arrays(offsets, pa.array(matrix.reshape(-1)))
 
 

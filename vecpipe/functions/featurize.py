@@ -15,12 +15,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vecpipe.functions.arrays import as_array, from_matrix, from_rows, list_lengths, to_matrix
 from vecpipe.functions.kernels import fft_half_real, first_argmax, padded_width, random_fft_block
 from vecpipe.functions.signs import sign_vector
 
 
+VECTOR_TYPE = T.ArrayType(T.DoubleType())
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -48,7 +52,7 @@ def _map_rows_by_width(column: pa.Array, fn) -> pa.Array:
     return pa.array([None if v is None else v.tolist() for v in out], type=pa.list_(pa.float64()))
 
 
-@F.arrow_udf("array<double>")
+@F.arrow_udf(VECTOR_TYPE)
 def _fft_udf(vectors: pa.Array) -> pa.Array:
     return _map_rows_by_width(vectors, fft_half_real)
 
@@ -107,7 +111,7 @@ class RandomFFTRecipe:
         featurize = self.featurizer()
         width = self.width
 
-        @F.arrow_udf("array<double>")
+        @F.arrow_udf(VECTOR_TYPE)
         def random_fft(vectors: pa.Array) -> pa.Array:
             return _apply_dense(vectors, width, featurize, "random_fft_features")
 
@@ -154,7 +158,7 @@ class LinearScorer:
                 raise ValueError(f"{what}: features have width {a.shape[1]}, weights {w.shape[0]}")
             return a @ w
 
-        @F.arrow_udf("array<double>")
+        @F.arrow_udf(VECTOR_TYPE)
         def scores(vectors: pa.Array) -> pa.Array:
             return _apply_dense(vectors, width, kernel, what)
 
