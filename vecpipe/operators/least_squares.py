@@ -1,6 +1,6 @@
 """Multi-output least squares over a DataFrame, and the fitted linear model.
 
-The fit is one distributed pass (``normal_equation_cells``) followed by a solve
+The fit is one distributed pass (``normal_equation_rows``) followed by a solve
 on the Spark driver whose cost depends on the feature width only. There is no
 intercept; the target is any vector column.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from vecpipe.functions.featurize import LinearScorer, RandomFFTRecipe
 from vecpipe.functions.vectors import label_indicators
-from vecpipe.operators.normal_equations import collect_statistics, normal_equation_cells
+from vecpipe.operators.normal_equations import collect_statistics, normal_equation_rows
 from vecpipe.operators.solve import solve_least_squares
 
 WEIGHT_SCHEMA = "feature_idx int, class_label int, weight double"
@@ -80,11 +80,11 @@ def recipe_statistics(
         label_indicators(label, recipe.num_classes).alias("target"),
         *([F.col(group).alias("grp")] if group else []),
     )
-    cells = normal_equation_cells(
+    rows = normal_equation_rows(
         prepared, "features", "target", recipe.featurizer(), recipe.width,
         group="grp" if group else None,
     )
-    return collect_statistics(cells)
+    return collect_statistics(rows)
 
 
 def empty_statistics(recipe: RandomFFTRecipe) -> tuple[np.ndarray, np.ndarray, int]:
@@ -111,7 +111,7 @@ def fit_recipe(
 
 def fit_vectors(examples: DataFrame, features: str, target: str, ridge: float = 0.0) -> LinearModel:
     """Least squares of any vector target on already-built feature vectors."""
-    stats = collect_statistics(normal_equation_cells(examples, features, target))
+    stats = collect_statistics(normal_equation_rows(examples, features, target))
     if 0 not in stats:
         solve_least_squares(np.zeros((0, 0)), np.zeros((0, 0)), 0, ridge)
     ata, atb, n = stats[0]

@@ -1,13 +1,18 @@
 """Distributed sufficient statistics of least squares: A^T A, A^T B and n.
 
-Each task featurizes its rows batch by batch and folds them into one partial
-``A^T A`` (upper triangle), ``A^T B`` and row count per group, then emits those
-partials as ``(group, matrix, i, j, value)`` cells. A hash aggregate sums the
-cells across tasks. The shuffled volume is (tasks x groups x p(p+1)/2 + pK)
-cells, independent of the number of rows, and the cell keys are spread evenly,
-so a skewed group key cannot overload one reducer. The result has a fixed size
-set by the model width, which is what allows the solve to run on the Spark
-driver.
+Map side: each task featurizes its rows batch by batch and folds them into one
+partial ``A^T A`` (upper triangle), ``A^T B`` and row count per group. It emits
+the partials packed by matrix row, ``(grp, m, i, vals)``: row ``i`` of the upper
+triangle carries ``A^T A[i, i:]``, row ``i`` of ``A^T B`` carries its K values.
+That is 2p + 1 rows and about p^2 / 2 doubles per task and group, whatever the
+number of rows the task read.
+
+Reduce side: the packed rows are hash-partitioned on ``(grp, m, i)`` and each
+reducer keeps one running sum per key as batches stream in, so no key's rows
+are ever held together. Keys are spread evenly (every key gets one row per
+map task), so a skewed group cannot overload a reducer. The summed statistics
+have a fixed size set by the model width, which is what lets the solve run on
+the Spark driver.
 """
 
 from __future__ import annotations
@@ -20,39 +25,72 @@ from pyspark.sql import functions as F
 from vecpipe.functions.arrays import as_array, to_matrix
 
 CELL_SCHEMA = "grp bigint, matrix string, i int, j int, value double"
-_PARTIAL_SCHEMA = "grp bigint, m tinyint, i int, j int, value double"
-# Matrix codes of the partial cells, named in the summed output.
-_MATRIX_NAMES = ("ata", "atb", "n")
+PACKED_SCHEMA = "grp bigint, m tinyint, i int, vals array<double>"
+# Matrix codes of the packed rows: 0 is A^T A, 1 is A^T B, 2 is the row count.
+MATRIX_NAMES = ("ata", "atb", "n")
 
 # Widest feature vector accepted by the fit: p^2 doubles of A^T A are held by
 # every task and once on the Spark driver.
 MAX_FEATURE_WIDTH = 8192
 
 
-def _emit_cells(groups: dict) -> list[pa.RecordBatch]:
-    out = []
+def _packed_batch(keys: list[tuple[int, int, int]], rows: list[np.ndarray]) -> pa.RecordBatch:
+    lengths = np.fromiter((len(r) for r in rows), dtype=np.int64, count=len(rows))
+    offsets = np.zeros(len(rows) + 1, dtype=np.int32)
+    np.cumsum(lengths, out=offsets[1:])
+    values = np.concatenate(rows) if rows else np.zeros(0)
+    grp, m, i = (np.array(c) for c in zip(*keys)) if keys else (np.zeros(0),) * 3
+    return pa.RecordBatch.from_arrays(
+        [pa.array(grp, pa.int64()), pa.array(m, pa.int8()), pa.array(i, pa.int32()),
+         pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, pa.float64()))],
+        names=["grp", "m", "i", "vals"],
+    )
+
+
+def _pack(groups: dict) -> pa.RecordBatch:
+    keys, rows = [], []
     for g, (ata, atb, n) in groups.items():
-        p, k = atb.shape
-        iu, ju = np.triu_indices(p)
-        ti, tj = np.divmod(np.arange(p * k, dtype=np.int64), k)
-        m = len(iu) + p * k + 1
-        out.append(
-            pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.full(m, g, dtype=np.int64)),
-                    pa.array(np.concatenate([np.zeros(len(iu), np.int8), np.ones(p * k, np.int8),
-                                             [np.int8(2)]]).astype(np.int8)),
-                    pa.array(np.concatenate([iu, ti, [0]]).astype(np.int32)),
-                    pa.array(np.concatenate([ju, tj, [0]]).astype(np.int32)),
-                    pa.array(np.concatenate([ata[iu, ju], atb.reshape(-1), [float(n)]])),
-                ],
-                names=["grp", "m", "i", "j", "value"],
-            )
-        )
-    return out
+        p = ata.shape[0]
+        for i in range(p):
+            keys.append((g, 0, i))
+            rows.append(ata[i, i:])
+        for i in range(p):
+            keys.append((g, 1, i))
+            rows.append(atb[i])
+        keys.append((g, 2, 0))
+        rows.append(np.array([float(n)]))
+    return _packed_batch(keys, rows)
+
+
+def _sum_by_key(batches):
+    """Reducer: one running elementwise sum per ``(grp, m, i)`` key of packed rows."""
+    sums: dict[tuple[int, int, int], np.ndarray] = {}
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        grp = as_array(batch.column(0)).to_numpy(zero_copy_only=False)
+        m = as_array(batch.column(1)).to_numpy(zero_copy_only=False)
+        i = as_array(batch.column(2)).to_numpy(zero_copy_only=False)
+        vals = as_array(batch.column(3))
+        offsets = vals.offsets.to_numpy()
+        flat = vals.flatten().to_numpy(zero_copy_only=False)
+        base = offsets[0]
+        for r in range(len(grp)):
+            key = (int(grp[r]), int(m[r]), int(i[r]))
+            row = flat[offsets[r] - base: offsets[r + 1] - base]
+            acc = sums.get(key)
+            if acc is None:
+                sums[key] = row.copy()
+            elif len(acc) != len(row):
+                raise ValueError("normal_equations: rows of different widths in one table")
+            else:
+                acc += row
+    if sums:
+        keys = list(sums)
+        yield _packed_batch(keys, [sums[k] for k in keys])
 
 
-def normal_equation_cells(
+def normal_equation_rows(
     df: DataFrame,
     features: str,
     target: str,
@@ -60,7 +98,7 @@ def normal_equation_cells(
     input_width: int | None = None,
     group: str | None = None,
 ) -> DataFrame:
-    """Summed cells of ``A^T A`` (upper triangle, i <= j), ``A^T B`` and the row count.
+    """Summed statistics as packed rows ``(grp, m, i, vals)`` (see the module doc).
 
     ``features`` holds raw rows when ``featurizer`` (a NumPy ``matrix -> matrix``
     kernel) is given, otherwise the features themselves. ``target`` is a vector
@@ -99,24 +137,40 @@ def normal_equation_cells(
                 acc[0] += ak.T @ ak
                 acc[1] += ak.T @ bk
                 acc[2] += ak.shape[0]
-        yield from _emit_cells(groups)
+        if groups:
+            yield _pack(groups)
 
-    summed = (
-        prepared.mapInArrow(partials, _PARTIAL_SCHEMA)
-        .groupBy("grp", "m", "i", "j")
-        .agg(F.sum("value").alias("value"))
+    return (
+        prepared.mapInArrow(partials, PACKED_SCHEMA)
+        .repartition("grp", "m", "i")
+        .mapInArrow(_sum_by_key, PACKED_SCHEMA)
     )
-    name = F.element_at(F.array(*[F.lit(n) for n in _MATRIX_NAMES]), F.col("m").cast("int") + 1)
-    return summed.select("grp", name.alias("matrix"), "i", "j", "value")
 
 
-def collect_statistics(cells: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray, int]]:
+def cells_of(rows: DataFrame) -> DataFrame:
+    """Long-form ``(grp, matrix, i, j, value)`` cells of packed rows (upper triangle of A^T A)."""
+    exploded = rows.select("grp", "m", "i", F.posexplode("vals").alias("pos", "value"))
+    j = F.when(F.col("m") == 0, F.col("i") + F.col("pos")).when(F.col("m") == 1, F.col("pos")).otherwise(0)
+    name = F.element_at(F.array(*[F.lit(n) for n in MATRIX_NAMES]), F.col("m").cast("int") + 1)
+    return exploded.select("grp", name.alias("matrix"), "i", j.cast("int").alias("j"), "value")
+
+
+def normal_equation_cells(df: DataFrame, features: str, target: str, featurizer=None,
+                          input_width: int | None = None, group: str | None = None) -> DataFrame:
+    """Summed cells ``(grp, matrix, i, j, value)``: A^T A upper triangle (i <= j), A^T B, and n."""
+    return cells_of(normal_equation_rows(df, features, target, featurizer, input_width, group))
+
+
+def collect_statistics(stats: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray, int]]:
     """Dense ``(A^T A, A^T B, n)`` per group on the Spark driver.
 
-    The cell table holds p(p+1)/2 + pK + 1 rows per group whatever the row count,
-    so this transfer is bounded by the model shape.
+    Takes packed rows or long-form cells. Either holds a fixed number of values
+    per group set by the model shape, whatever the row count, so this transfer
+    is bounded.
     """
-    table = cells.toArrow()
+    if "vals" in stats.columns:
+        return _dense_from_packed(stats.toArrow())
+    table = stats.toArrow()
     grp = table.column("grp").to_numpy()
     mat = np.asarray(table.column("matrix").to_pylist(), dtype=object)
     i = table.column("i").to_numpy()
@@ -139,6 +193,29 @@ def collect_statistics(cells: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarr
     return out
 
 
+def _dense_from_packed(table: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray, int]]:
+    grp = table.column("grp").to_numpy()
+    m = table.column("m").to_numpy()
+    i = table.column("i").to_numpy()
+    vals = table.column("vals").to_pylist()
+    out = {}
+    for key in np.unique(grp):
+        sel = np.flatnonzero(grp == key)
+        p = int(max((i[r] for r in sel if m[r] == 0), default=-1)) + 1
+        k = max((len(vals[r]) for r in sel if m[r] == 1), default=0)
+        ata, atb, n = np.zeros((p, p)), np.zeros((p, k)), 0
+        for r in sel:
+            if m[r] == 0:
+                ata[i[r], i[r]:] = vals[r]
+                ata[i[r]:, i[r]] = vals[r]
+            elif m[r] == 1:
+                atb[i[r]] = vals[r]
+            else:
+                n = int(round(vals[r][0]))
+        out[int(key)] = (ata, atb, n)
+    return out
+
+
 def full_matrix_cells(cells: DataFrame, matrix: str = "ata") -> DataFrame:
     """Both triangles of a symmetric matrix from its upper-triangle cells."""
     upper = cells.filter(F.col("matrix") == matrix).select("grp", "i", "j", "value")

@@ -14,7 +14,7 @@ from vecpipe.operators.least_squares import (
     matrix_cells_frame,
     recipe_statistics,
 )
-from vecpipe.operators.normal_equations import collect_statistics, normal_equation_cells
+from vecpipe.operators.normal_equations import collect_statistics, normal_equation_rows
 from vecpipe.operators.solve import solve_least_squares, spectrum
 from vecpipe.plans.standard import (
     STANDARD_RECIPE,
@@ -77,8 +77,8 @@ def least_squares_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     train = clean_split(spark, data_dir, "train").select(
         "features", F.array(F.col("label"), F.lit(1.0)).alias("target")
     )
-    cells = normal_equation_cells(train, "features", "target", recipe.featurizer(), recipe.width)
-    stats = collect_statistics(cells)
+    rows = normal_equation_rows(train, "features", "target", recipe.featurizer(), recipe.width)
+    stats = collect_statistics(rows)
     ata, atb, n = stats.get(0, (np.zeros((recipe.feature_width,) * 2), np.zeros((recipe.feature_width, 2)), 0))
     return matrix_cells_frame(spark, solve_least_squares(ata, atb, n))
 
