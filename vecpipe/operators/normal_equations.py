@@ -34,7 +34,7 @@ MATRIX_NAMES = ("ata", "atb", "n")
 MAX_FEATURE_WIDTH = 8192
 
 
-def _packed_batch(keys: list[tuple[int, int, int]], rows: list[np.ndarray]) -> pa.RecordBatch:
+def packed_batch(keys: list[tuple[int, int, int]], rows: list[np.ndarray]) -> pa.RecordBatch:
     lengths = np.fromiter((len(r) for r in rows), dtype=np.int64, count=len(rows))
     offsets = np.zeros(len(rows) + 1, dtype=np.int32)
     np.cumsum(lengths, out=offsets[1:])
@@ -59,7 +59,7 @@ def _pack(groups: dict) -> pa.RecordBatch:
             rows.append(atb[i])
         keys.append((g, 2, 0))
         rows.append(np.array([float(n)]))
-    return _packed_batch(keys, rows)
+    return packed_batch(keys, rows)
 
 
 def _sum_by_key(batches):
@@ -87,7 +87,7 @@ def _sum_by_key(batches):
                 acc += row
     if sums:
         keys = list(sums)
-        yield _packed_batch(keys, [sums[k] for k in keys])
+        yield packed_batch(keys, [sums[k] for k in keys])
 
 
 def normal_equation_rows(
@@ -140,11 +140,16 @@ def normal_equation_rows(
         if groups:
             yield _pack(groups)
 
-    return (
-        prepared.mapInArrow(partials, PACKED_SCHEMA)
-        .repartition("grp", "m", "i")
-        .mapInArrow(_sum_by_key, PACKED_SCHEMA)
-    )
+    return sum_packed_rows(prepared.mapInArrow(partials, PACKED_SCHEMA))
+
+
+def sum_packed_rows(rows: DataFrame) -> DataFrame:
+    """Elementwise sums of the ``vals`` arrays of packed rows with equal ``(grp, m, i)``.
+
+    Rows are hash-partitioned on the key and each reducer streams its batches
+    into one running sum per key, so memory is one array per key.
+    """
+    return rows.repartition("grp", "m", "i").mapInArrow(_sum_by_key, PACKED_SCHEMA)
 
 
 def cells_of(rows: DataFrame) -> DataFrame:

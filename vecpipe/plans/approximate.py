@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +11,7 @@ from vecpipe.functions.featurize import RandomFFTRecipe
 from vecpipe.functions.vectors import label_indicators
 from vecpipe.operators.evaluation import error_summary
 from vecpipe.operators.least_squares import weights_frame
+from vecpipe.operators.normal_equations import PACKED_SCHEMA, packed_batch, sum_packed_rows
 from vecpipe.plans.standard import STANDARD_RECIPE, clean_split, fit_standard, predictions
 
 QUANTILES = (0.01, 0.5, 0.99)
@@ -57,13 +57,14 @@ def approx_error_percent(spark: SparkSession, data_dir: str, fraction: float = S
     return error_summary(predictions(model, sampled)).withColumnRenamed("n_rows", "n_sampled")
 
 
-def sketch_cells(examples: DataFrame, recipe=STANDARD_RECIPE, rows: int = SKETCH_ROWS,
-                 seed: int = SKETCH_SEED) -> DataFrame:
+def sketch_rows(examples: DataFrame, recipe=STANDARD_RECIPE, rows: int = SKETCH_ROWS,
+                seed: int = SKETCH_SEED) -> DataFrame:
     """CountSketch ``S [A | B]``: each row is added with a random sign into one of ``rows`` buckets.
 
     Bucket and sign come from hashes of ``example_id``, so they do not depend
-    on partitioning. Each task emits only the buckets it touched, as
-    ``(bucket, col, value)`` cells summed by a hash aggregate.
+    on partitioning. Each task emits one packed row per bucket it touched
+    (``i`` is the bucket, ``vals`` the p + K summed values); the packed rows are
+    summed per bucket on the reduce side.
     """
     bucket = F.pmod(F.xxhash64(F.col("example_id"), F.lit(seed)), F.lit(rows))
     sign = F.when(F.pmod(F.xxhash64(F.col("example_id"), F.lit(seed + 1)), F.lit(2)) == 0, 1.0).otherwise(-1.0)
@@ -91,22 +92,10 @@ def sketch_cells(examples: DataFrame, recipe=STANDARD_RECIPE, rows: int = SKETCH
                     acc[k] += row
                 else:
                     acc[k] = row
-        if not acc:
-            return
-        ks = np.fromiter(acc, dtype=np.int64)
-        mat = np.stack([acc[k] for k in ks])
-        cols = mat.shape[1]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.repeat(ks, cols)), pa.array(np.tile(np.arange(cols, dtype=np.int32), len(ks))),
-             pa.array(mat.reshape(-1))],
-            names=["bucket", "col", "value"],
-        )
-
-    return (
-        prepared.mapInArrow(partial, "bucket bigint, col int, value double")
-        .groupBy("bucket", "col")
-        .agg(F.sum("value").alias("value"))
-    )
+        if acc:
+            yield packed_batch([(0, 0, int(k)) for k in acc], list(acc.values()))
+
+    return sum_packed_rows(prepared.mapInArrow(partial, PACKED_SCHEMA))
 
 
 def sketched_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,11 +106,9 @@ def sketched_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     recipe = STANDARD_RECIPE
     train = clean_split(spark, data_dir, "train").select("example_id", "features", "label")
-    table = sketch_cells(train, recipe).toArrow()
-    p, k = recipe.feature_width, recipe.num_classes
-    buckets = table.column("bucket").to_numpy()
-    uniq, inv = np.unique(buckets, return_inverse=True)
-    sketch = np.zeros((len(uniq), p + k))
-    sketch[inv, table.column("col").to_numpy()] = table.column("value").to_numpy()
+    table = sketch_rows(train, recipe).toArrow()
+    p = recipe.feature_width
+    vals = as_array(table.column("vals"))
+    sketch = vals.flatten().to_numpy(zero_copy_only=False).reshape(len(vals), -1) if len(vals) else np.zeros((0, p))
     w, *_ = np.linalg.lstsq(sketch[:, :p], sketch[:, p:], rcond=None)
     return weights_frame(spark, w)

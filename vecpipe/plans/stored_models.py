@@ -56,7 +56,12 @@ class StoredModel:
 
 
 def load_models(spark: SparkSession, data_dir: str, names=None) -> list[StoredModel]:
-    """Registry rows with their dense weights (``None`` where cells are missing)."""
+    """Registry rows with their count of missing weight cells; weights are loaded separately.
+
+    The registry rows (a few hundred bytes per model) come to the driver;
+    completeness is counted by a Spark aggregate over ``model_weights`` joined
+    with the registry's shapes.
+    """
     registry = read_table(spark, data_dir, "stored_models")
     if names is not None:
         registry = registry.filter(F.col("model_name").isin(*names))
@@ -64,7 +69,35 @@ def load_models(spark: SparkSession, data_dir: str, names=None) -> list[StoredMo
         "model_id", "model_name", "sign_key", "input_width", "n_classes",
         "rectifier_floor", "rectifier_alpha",
     ).collect()
-    ids = [r.model_id for r in rows]
+    if not rows:
+        return []
+    shapes = spark.createDataFrame(
+        [(int(r.model_id), padded_width(r.input_width) // 2, int(r.n_classes)) for r in rows],
+        "model_id bigint, p int, k int",
+    )
+    present = {
+        r.model_id: r.cells
+        for r in read_table(spark, data_dir, "model_weights")
+        .join(F.broadcast(shapes), "model_id")
+        .filter((F.col("feature_idx") >= 0) & (F.col("feature_idx") < F.col("p"))
+                & (F.col("class_label") >= 1) & (F.col("class_label") <= F.col("k")))
+        .dropDuplicates(["model_id", "feature_idx", "class_label"])
+        .groupBy("model_id").agg(F.count(F.lit(1)).alias("cells"))
+        .collect()
+    }
+    models = []
+    for r in rows:
+        p = padded_width(r.input_width) // 2
+        missing = p * r.n_classes - present.get(r.model_id, 0)
+        models.append(StoredModel(int(r.model_id), r.model_name, int(r.sign_key), int(r.input_width),
+                                  int(r.n_classes), float(r.rectifier_floor), float(r.rectifier_alpha),
+                                  None, int(missing)))
+    return sorted(models, key=lambda m: m.model_id)
+
+
+def with_weights(spark: SparkSession, data_dir: str, models: list[StoredModel]) -> list[StoredModel]:
+    """The given models with their dense weight matrices (at most one chunk of models at a time)."""
+    ids = [m.model_id for m in models]
     cells = (
         read_table(spark, data_dir, "model_weights")
         .filter(F.col("model_id").isin(*ids))
@@ -76,20 +109,15 @@ def load_models(spark: SparkSession, data_dir: str, names=None) -> list[StoredMo
     fi = cells.column("feature_idx").to_numpy()
     cl = cells.column("class_label").to_numpy()
     wv = cells.column("weight").to_numpy()
-    models = []
-    for r in rows:
-        p = padded_width(r.input_width) // 2
-        k = r.n_classes
-        sel = (mid == r.model_id) & (fi >= 0) & (fi < p) & (cl >= 1) & (cl <= k)
+    out = []
+    for m in models:
+        p, k = padded_width(m.input_width) // 2, m.n_classes
+        sel = (mid == m.model_id) & (fi >= 0) & (fi < p) & (cl >= 1) & (cl <= k)
         w = np.zeros((p, k))
-        filled = np.zeros((p, k), dtype=bool)
         w[fi[sel], cl[sel] - 1] = wv[sel]
-        filled[fi[sel], cl[sel] - 1] = True
-        missing = int((~filled).sum())
-        models.append(StoredModel(int(r.model_id), r.model_name, int(r.sign_key), int(r.input_width),
-                                  int(k), float(r.rectifier_floor), float(r.rectifier_alpha),
-                                  w, missing))
-    return models
+        out.append(StoredModel(m.model_id, m.model_name, m.sign_key, m.input_width, m.n_classes,
+                               m.floor, m.alpha, w, m.missing_cells))
+    return out
 
 
 def stored_model(spark: SparkSession, data_dir: str, name: str = STANDARD_MODEL_NAME) -> LinearModel:
@@ -100,6 +128,7 @@ def stored_model(spark: SparkSession, data_dir: str, name: str = STANDARD_MODEL_
     model = found[0]
     if model.missing_cells:
         raise ValueError(f"model {name!r} lacks {model.missing_cells} weight cells")
+    model = with_weights(spark, data_dir, [model])[0]
     return LinearModel(model.weights, model.recipe)
 
 
@@ -165,7 +194,8 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     test = clean_split(spark, data_dir, "test")
     counts = None
     for start in range(0, len(ok), MODELS_PER_PASS):
-        part = _error_counts(test, ok[start:start + MODELS_PER_PASS])
+        chunk = with_weights(spark, data_dir, ok[start:start + MODELS_PER_PASS])
+        part = _error_counts(test, chunk)
         counts = part if counts is None else counts.unionByName(part)
     if counts is None:
         counts = spark.createDataFrame([], "model_id bigint, n_rows bigint, n_wrong bigint")
