@@ -210,3 +210,14 @@ def test_approximate_jobs(spark, sf001, ref):
     b = indicators(ref.label[tr])
     best = np.linalg.norm(ref.a[tr] @ ref.w - b) ** 2
     assert np.linalg.norm(ref.a[tr] @ w - b) ** 2 <= 1.1 * best
+
+
+def test_error_by_capture_month(spark, sf001, ref):
+    got = diagnostics.error_by_capture_month(spark, sf001).toPandas()
+    te = ref.rows("test")
+    months = pd.to_datetime(ref.df.captured_at[te]).dt.tz_convert("UTC").dt.strftime("%Y-%m")
+    wrong = pd.Series(ref.pred[te] != ref.label[te], index=months.index)
+    want = wrong.groupby(months).agg(["count", "sum"])
+    got_months = pd.to_datetime(got.month).dt.strftime("%Y-%m")
+    assert dict(zip(got_months, got.n_rows)) == want["count"].to_dict()
+    assert dict(zip(got_months, got.n_wrong)) == want["sum"].astype(int).to_dict()

@@ -115,3 +115,11 @@ def error_by_source_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out error per source file name as stored."""
     preds = standard_predictions(spark, data_dir, "test", ["source_file"])
     return error_summary(preds, "source_file")
+
+
+def error_by_capture_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out error per UTC calendar month of capture, to watch for drift in the scans."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    preds = standard_predictions(spark, data_dir, "test", ["captured_at"])
+    month = F.from_utc_timestamp(F.date_trunc("month", F.to_utc_timestamp("captured_at", zone)), zone)
+    return error_summary(preds.withColumn("month", month), "month")

@@ -52,3 +52,23 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean examples per split and class label, with shares summing to 1 per split."""
     clean = clean_examples(read_table(spark, data_dir, "scan_examples"))
     return class_balance_of(clean.select("example_id", "split", "label"))
+
+
+# Rows loaded per source file, distinct examples among them and the extra copies.
+DUPLICATE_LOAD_REPORT_SQL = """SELECT source_file, COUNT(*) AS n_rows, COUNT(DISTINCT example_id) AS n_examples,
+  COUNT(*) - COUNT(DISTINCT example_id) AS n_extra_copies
+FROM scan_examples GROUP BY source_file"""
+
+
+def duplicate_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source file: rows loaded, distinct examples, and copies loaded more than once.
+
+    Counted in two partial aggregates (per example, then per file), so a file
+    or an example with many copies is reduced before each shuffle.
+    """
+    per_example = read_table(spark, data_dir, "scan_examples").groupBy("source_file", "example_id").agg(
+        F.count(F.lit(1)).alias("copies")
+    )
+    return per_example.groupBy("source_file").agg(
+        F.sum("copies").alias("n_rows"), F.count(F.lit(1)).alias("n_examples")
+    ).withColumn("n_extra_copies", F.col("n_rows") - F.col("n_examples"))
