@@ -1,7 +1,6 @@
 """Streaming jobs on small made-up deliveries: restarts, copies and replays count once."""
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from vecpipe.plans.examples import class_balance_of

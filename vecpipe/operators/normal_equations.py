@@ -103,9 +103,9 @@ def normal_equation_rows(
     ``features`` holds raw rows when ``featurizer`` (a NumPy ``matrix -> matrix``
     kernel) is given, otherwise the features themselves. ``target`` is a vector
     column, B. ``group`` (a bigint column) splits the statistics; without it all
-    rows form group 0. A featurizer may instead return a list of matrices, one
-    per variant of the features: every row then feeds every variant, and the
-    variant index is the group. Row order and partitioning change only rounding.
+    rows form group 0. A featurizer may instead return an iterator of matrices,
+    one per variant of the features, consumed one at a time: every row then
+    feeds every variant, and the variant index is the group. Row order and partitioning change only rounding.
     """
     cols = [F.col(features).alias("a"), F.col(target).alias("b")]
     cols.append((F.col(group) if group else F.lit(0)).cast("bigint").alias("g"))
@@ -119,8 +119,8 @@ def normal_equation_rows(
             a_raw = to_matrix(batch.column(0), input_width, "normal_equations")
             a = featurizer(a_raw) if featurizer is not None else a_raw
             b = to_matrix(batch.column(1), None, "normal_equations target")
-            if isinstance(a, list):
-                parts = [(v, m, b) for v, m in enumerate(a)]
+            if not isinstance(a, np.ndarray):
+                parts = ((v, m, b) for v, m in enumerate(a))
             else:
                 g = as_array(batch.column(2)).to_numpy(zero_copy_only=False)
                 keys = np.unique(g)
