@@ -48,12 +48,25 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bernoulli_sample(df: DataFrame, key: str, fraction: float, seed: int) -> DataFrame:
+    """Rows kept independently with probability ``fraction``, decided by a seeded hash of ``key``.
+
+    Unlike ``DataFrame.sample`` after a shuffle, the choice does not depend on
+    row order within a partition, so a retried task keeps the same rows.
+    """
+    draw = F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
+    return df.filter(draw < fraction)
+
+
 def approx_error_percent(spark: SparkSession, data_dir: str, fraction: float = SAMPLE_FRACTION,
                          seed: int = SAMPLE_SEED) -> DataFrame:
-    """Held-out error estimated on a Bernoulli sample of the clean test rows."""
+    """Held-out error estimated on a Bernoulli sample of the clean test rows.
+
+    Only the sampled rows are featurized and scored.
+    """
     model = fit_standard(spark, data_dir)
-    test = clean_split(spark, data_dir, "test").select("label", "features")
-    sampled = test.sample(withReplacement=False, fraction=fraction, seed=seed)
+    test = clean_split(spark, data_dir, "test").select("example_id", "label", "features")
+    sampled = bernoulli_sample(test, "example_id", fraction, seed)
     return error_summary(predictions(model, sampled)).withColumnRenamed("n_rows", "n_sampled")
 
 
