@@ -88,3 +88,18 @@ def test_class_balance_of_small_table(spark):
                                "example_id bigint, split string, label double")
     got = {(r.split, r.label): (r.n_examples, r.share) for r in class_balance_of(df).collect()}
     assert got == {("train", 1): (1, 0.5), ("train", 2): (1, 0.5), ("score", None): (1, 1.0)}
+
+
+def test_validated_table_round_trip(spark, odd, scratch):
+    from vecpipe.plans.examples import quarantine_of, validate_examples
+    from vecpipe.sources.examples import clean_examples, read_clean_examples
+    from vecpipe.sources.tables import read_table
+
+    got = validate_examples(spark, odd, scratch).toPandas().sort_values("example_id").reset_index(drop=True)
+    want = quarantine_of(spark, odd).toPandas().sort_values("example_id").reset_index(drop=True)
+    assert got.equals(want[got.columns])
+    train = read_clean_examples(spark, scratch, "train").select("example_id").toPandas()
+    direct = clean_examples(read_table(spark, odd, "scan_examples"), "train").select("example_id").toPandas()
+    assert sorted(train.example_id) == sorted(direct.example_id)
+    again = validate_examples(spark, odd, scratch).count()
+    assert again == len(got)

@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vecpipe.sources.examples import clean_examples, unclean_examples
+from vecpipe.sources.examples import (
+    clean_examples,
+    read_quarantine,
+    unclean_examples,
+    write_validated_examples,
+)
+from vecpipe.sources.storage import new_work_dir
 from vecpipe.sources.tables import read_table
 
 # SQL (DuckDB dialect) of the first quarantine reason of a scan_examples row;
@@ -43,8 +49,19 @@ def class_balance_of(clean: DataFrame) -> DataFrame:
     )
 
 
-def validate_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine of ``scan_examples``: ``(example_id, split, reason)`` per unclean example."""
+def validate_examples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Quarantine of ``scan_examples``: ``(example_id, split, reason)`` per unclean example.
+
+    Writes the validated table (quarantine and clean examples, see
+    ``write_validated_examples``) under ``out_dir`` and returns its quarantine.
+    """
+    out_dir = out_dir or new_work_dir(spark, "validated_examples")
+    write_validated_examples(read_table(spark, data_dir, "scan_examples"), out_dir)
+    return read_quarantine(spark, out_dir)
+
+
+def quarantine_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine computed without writing anything: only unclean rows are shuffled."""
     return unclean_examples(read_table(spark, data_dir, "scan_examples"))
 
 

@@ -76,3 +76,36 @@ def clean_examples(scan: DataFrame, splits=None, width: int = EXAMPLE_WIDTH) ->
 def distinct_examples(scan: DataFrame) -> DataFrame:
     """Every row once, clean or not (copies share their ``example_id``)."""
     return scan.dropDuplicates(["example_id"])
+
+
+def write_validated_examples(scan: DataFrame, out_dir: str, width: int = EXAMPLE_WIDTH) -> str:
+    """Validate and deduplicate once, writing every distinct row with its reason.
+
+    The table at ``out_dir`` is partitioned by ``clean`` and ``split``: the
+    ``clean=false`` part is the quarantine, the ``clean=true`` part the clean
+    examples every model job can read without deduplicating again (a job that
+    needs only the train rows reads only that partition). One pass, one
+    shuffle, one write; rerunning replaces the table.
+    """
+    rows = distinct_examples(scan).withColumn("reason", unclean_reason(width))
+    (
+        rows.withColumn("clean", F.col("reason").isNull())
+        .write.mode("overwrite")
+        .partitionBy("clean", "split")
+        .parquet(out_dir)
+    )
+    return out_dir
+
+
+def read_quarantine(spark, out_dir: str) -> DataFrame:
+    """Quarantine of a validated table: ``(example_id, split, reason)``."""
+    clean = F.col("clean").cast("boolean")
+    return spark.read.parquet(out_dir).filter(~clean).select("example_id", "split", "reason")
+
+
+def read_clean_examples(spark, out_dir: str, splits=None) -> DataFrame:
+    """Clean examples of a validated table, with partition pruning on ``split``."""
+    rows = spark.read.parquet(out_dir).filter(F.col("clean").cast("boolean"))
+    if splits is not None:
+        rows = rows.filter(F.col("split").isin(*([splits] if isinstance(splits, str) else splits)))
+    return rows.drop("clean", "reason")
