@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +13,8 @@ from vecpipe.operators.least_squares import (
     matrix_cells_frame,
     recipe_statistics,
 )
-from vecpipe.operators.normal_equations import collect_statistics, normal_equation_rows
+from vecpipe.functions.vectors import label_indicators
+from vecpipe.operators.normal_equations import cells_of, collect_statistics, normal_equation_rows
 from vecpipe.operators.solve import solve_least_squares, spectrum
 from vecpipe.plans.standard import (
     STANDARD_RECIPE,
@@ -43,29 +43,42 @@ def random_fft_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return featurize(clean)
 
 
+def train_statistics_cells(spark: SparkSession, data_dir: str, recipe: RandomFFTRecipe = STANDARD_RECIPE):
+    """Summed statistics of the clean train rows as full-matrix cells, and the row count.
+
+    The packed statistics (a fixed p^2 / 2 + pK values) are checkpointed once
+    to the shared checkpoint folder, then expanded to cells by Spark.
+    """
+    train = clean_split(spark, data_dir, "train").select(
+        "features", label_indicators("label", recipe.num_classes).alias("target")
+    )
+    packed = normal_equation_rows(train, "features", "target", recipe.featurizer(), recipe.width).checkpoint()
+    n_row = packed.filter(F.col("m") == 2).select(F.col("vals")[0].alias("n")).first()
+    n = int(round(n_row.n)) if n_row else 0
+    cells = cells_of(packed)
+    mirrored = cells.filter((F.col("matrix") == "ata") & (F.col("i") < F.col("j"))).select(
+        "grp", "matrix", F.col("j").alias("i"), F.col("i").alias("j"), "value"
+    )
+    full = cells.filter(F.col("matrix") != "n").unionByName(mirrored)
+    return full, n
+
+
 def gram_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uncentered Gram matrix A^T A of the featurized clean train rows, ``(i, j, value)``."""
-    ata, _, _ = train_statistics(spark, data_dir)
-    return matrix_cells_frame(spark, ata)
+    cells, _ = train_statistics_cells(spark, data_dir)
+    return cells.filter(F.col("matrix") == "ata").select("i", "j", "value")
 
 
 def cross_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """A^T B of featurized clean train rows and their label indicators, ``(i, j, value)``."""
-    _, atb, _ = train_statistics(spark, data_dir)
-    return matrix_cells_frame(spark, atb)
+    cells, _ = train_statistics_cells(spark, data_dir)
+    return cells.filter(F.col("matrix") == "atb").select("i", "j", "value")
 
 
 def normal_equation_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """A^T A and A^T B cells of the clean train rows, each carrying the row count."""
-    ata, atb, n = train_statistics(spark, data_dir)
-    frames = []
-    for name, m in (("ata", ata), ("atb", atb)):
-        i, j = np.divmod(np.arange(m.size), m.shape[1])
-        frames.append(pd.DataFrame({"matrix": name, "i": i.astype("int32"), "j": j.astype("int32"),
-                                    "value": m.reshape(-1)}))
-    pdf = pd.concat(frames, ignore_index=True)
-    pdf["n_rows"] = np.int64(n)
-    return spark.createDataFrame(pdf, "matrix string, i int, j int, value double, n_rows bigint")
+    cells, n = train_statistics_cells(spark, data_dir)
+    return cells.select("matrix", "i", "j", "value", F.lit(n).cast("bigint").alias("n_rows"))
 
 
 def least_squares_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +131,7 @@ def train_test_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_unlabeled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted class and top score of every clean scan awaiting a class."""
-    scored = standard_predictions(spark, data_dir, "score")
+    scored = standard_predictions(spark, data_dir, "score").filter(F.col("label").isNull())
     return scored.select(
         "example_id",
         F.col("predicted").alias("predicted_label"),
