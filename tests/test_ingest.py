@@ -140,3 +140,26 @@ def test_read_delivered_files(spark, scratch):
         f.write("1,2,3\r\n\n4,5,6\n")
     rows = read_delivered_files(spark, path).orderBy("line_no").collect()
     assert [(r.line_no, r.line) for r in rows] == [(1, "1,2,3\r"), (2, ""), (3, "4,5,6")]
+
+
+def test_command_line_job(spark, scratch):
+    from vecpipe.__main__ import main
+
+    rng = np.random.default_rng(4)
+    # made-up glyph files: class c lights up pixel block c, plus noise
+    def lines(n):
+        out = []
+        for _ in range(n):
+            c = int(rng.integers(1, 11))
+            x = rng.integers(0, 30, 784).astype(float)
+            x[(c - 1) * 70:(c - 1) * 70 + 70] += 200
+            out.append(",".join([str(c)] + [f"{v:g}" for v in x]))
+        return out
+    train, test = f"{scratch}/train.csv", f"{scratch}/test.csv"
+    with open(train, "w") as f:
+        f.write("\n".join(["label,pixel0"] + lines(700)) + "\n")
+    with open(test, "w") as f:
+        f.write("\n".join(lines(100)) + "\n")
+    result = main(["classify", "--train", train, "--test", test, "--work-dir", f"{scratch}/work"])
+    assert result["n_rows"] == 100
+    assert result["error_percent"] < 20
