@@ -76,3 +76,14 @@ def test_estimator_and_evaluator(spark):
     assert not MaxClassifier().isLargerBetter()
     with pytest.raises(ValueError):
         MaxClassifier().evaluate(scored.filter(F.lit(False)))
+
+
+def test_stages_refuse_existing_output_and_take_overrides(spark):
+    from vecpipe.stages import LinearRectifier
+
+    df = spark.createDataFrame([([-1.0, 1.0, 3.0],)], "x array<double>")
+    stage = LinearRectifier(inputCol="x", outputCol="y")
+    assert stage.transform(df).first().y == [0.0, 1.0, 3.0]
+    assert stage.transform(df, {stage.floor: 0.5, stage.alpha: 1.0}).first().y == [0.5, 0.5, 2.0]
+    with pytest.raises(ValueError):
+        LinearRectifier(inputCol="x", outputCol="x").transform(df)
