@@ -115,7 +115,7 @@ def test_file_report(spark, odd):
 def test_ingest_is_idempotent(spark, odd, scratch):
     first = ingest.csv_ingest_examples(spark, odd, scratch).count()
     second = ingest.csv_ingest_examples(spark, odd, scratch).count()
-    quarantined = spark.read.parquet(scratch + "/quarantine").count()
+    quarantined = ingest.ingested_quarantine(spark, scratch).count()
     assert first == second
     assert first + quarantined == len(expected(odd))
 
