@@ -221,3 +221,25 @@ def test_error_by_capture_month(spark, sf001, ref):
     got_months = pd.to_datetime(got.month).dt.strftime("%Y-%m")
     assert dict(zip(got_months, got.n_rows)) == want["count"].to_dict()
     assert dict(zip(got_months, got.n_wrong)) == want["sum"].astype(int).to_dict()
+
+
+def test_fft_features_job_all_widths(spark, sf001):
+    from conftest import duck
+    from vecpipe.plans import vector_ops
+
+    rows = duck(sf001).execute(
+        "SELECT DISTINCT ON (example_id) example_id, features FROM scan_examples "
+        "WHERE features IS NOT NULL AND len(features) > 0 "
+        "AND len(list_filter(features, lambda x: x IS NULL OR isnan(x) OR isinf(x))) = 0"
+    ).df().set_index("example_id").sort_index()
+    got = vector_ops.fft_features_job(spark, sf001).toPandas().set_index("example_id").sort_index()
+    assert list(got.index) == list(rows.index)
+    widths = set()
+    for x, (d, y) in zip(rows.features, zip(got.d, got.fft)):
+        x = np.asarray(x, dtype=float)
+        widths.add(len(x))
+        n = 1 << (len(x) - 1).bit_length()
+        want = x @ np.cos(2 * np.pi * np.outer(np.arange(len(x)), np.arange(n // 2)) / n)
+        assert d == len(x) and len(y) == n // 2
+        assert np.abs(np.asarray(y) - want).max() <= 1e-9 * np.abs(x).sum()
+    assert len(widths) > 1

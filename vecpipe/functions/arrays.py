@@ -53,12 +53,3 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
     n, d = matrix.shape
     offsets = pa.array((np.arange(n + 1, dtype=np.int64) * d).astype(np.int32))
     return pa.ListArray.from_arrays(offsets, pa.array(matrix.reshape(-1)))
-
-
-def from_rows(rows: list[np.ndarray]) -> pa.Array:
-    """``list<double>`` Arrow array from rows of possibly different widths."""
-    lengths = np.fromiter((len(r) for r in rows), dtype=np.int64, count=len(rows))
-    offsets = np.zeros(len(rows) + 1, dtype=np.int32)
-    np.cumsum(lengths, out=offsets[1:])
-    values = np.concatenate(rows) if rows else np.zeros(0)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.astype(np.float64)))

@@ -17,8 +17,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vecpipe.functions.arrays import as_array, from_matrix, from_rows, list_lengths, to_matrix
-from vecpipe.functions.kernels import fft_half_real, first_argmax, padded_width, random_fft_block
+from vecpipe.functions.arrays import as_array, from_matrix, list_lengths, to_matrix
+from vecpipe.functions.kernels import fft_half_real, padded_width, random_fft_block
 from vecpipe.functions.signs import sign_vector
 
 
@@ -29,32 +29,47 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _map_rows_by_width(column: pa.Array, fn) -> pa.Array:
-    """Apply a matrix kernel to every row, grouping rows of equal width; NULL stays NULL."""
+def map_by_width(column, fn, what: str, width: int | None = None) -> pa.Array:
+    """Apply a dense ``matrix -> matrix`` kernel to a list column, one call per row width.
+
+    Rows of each width form one matrix; NULL rows stay NULL. The blocks are
+    concatenated and put back in row order with one ``take``, so no step runs
+    per row. With ``width`` set, every non-NULL row must have that width.
+    """
     column = as_array(column)
-    lengths = list_lengths(column)
     n = len(column)
     if n == 0:
         return pa.array([], type=pa.list_(pa.float64()))
+    lengths = list_lengths(column)
+    if column.null_count == 0 and (lengths == lengths[0]).all():
+        return from_matrix(fn(to_matrix(column, width or int(lengths[0]), what)))
+    pieces, order = [], []
+    for w in np.unique(lengths[lengths >= 0]):
+        if width is not None and w != width:
+            raise ValueError(f"{what}: expected width {width}, got a row of width {int(w)}")
+        idx = np.flatnonzero(lengths == w)
+        pieces.append(from_matrix(fn(to_matrix(column.take(pa.array(idx)), int(w), what))))
+        order.append(idx)
+    nulls = np.flatnonzero(lengths < 0)
+    if len(nulls):
+        pieces.append(pa.nulls(len(nulls), type=pa.list_(pa.float64())))
+        order.append(nulls)
+    combined = pa.concat_arrays(pieces)
+    inverse = np.empty(n, dtype=np.int64)
+    inverse[np.concatenate(order)] = np.arange(n)
+    return combined.take(pa.array(inverse))
+
+
+def _fft_rows(vectors) -> pa.Array:
+    lengths = list_lengths(vectors)
     if (lengths == 0).any():
         raise ValueError("fft_features: empty vector")
-    if column.null_count == 0 and (lengths == lengths[0]).all():
-        return from_matrix(fn(to_matrix(column, int(lengths[0]), "fft_features")))
-    out: list = [None] * n
-    for width in np.unique(lengths[lengths >= 0]):
-        idx = np.flatnonzero(lengths == width)
-        block = fn(to_matrix(column.take(pa.array(idx)), int(width), "fft_features"))
-        for row, pos in enumerate(idx):
-            out[pos] = block[row]
-    mask = lengths < 0
-    if not mask.any():
-        return from_rows(out)
-    return pa.array([None if v is None else v.tolist() for v in out], type=pa.list_(pa.float64()))
+    return map_by_width(vectors, fft_half_real, "fft_features")
 
 
 @F.arrow_udf(VECTOR_TYPE)
 def _fft_udf(vectors: pa.Array) -> pa.Array:
-    return _map_rows_by_width(vectors, fft_half_real)
+    return _fft_rows(vectors)
 
 
 def fft_features(vec) -> Column:
@@ -119,17 +134,8 @@ class RandomFFTRecipe:
 
 
 def _apply_dense(vectors, width, fn, what) -> pa.Array:
-    """Run a dense kernel over a list column; NULL rows map to NULL."""
-    vectors = as_array(vectors)
-    if vectors.null_count == 0:
-        return from_matrix(fn(to_matrix(vectors, width, what)))
-    valid = np.asarray(vectors.is_valid().to_numpy(zero_copy_only=False))
-    idx = np.flatnonzero(valid)
-    block = fn(to_matrix(vectors.take(pa.array(idx)), width, what))
-    rows: list = [None] * len(vectors)
-    for r, pos in enumerate(idx):
-        rows[pos] = block[r].tolist()
-    return pa.array(rows, type=pa.list_(pa.float64()))
+    """Run a dense kernel over a list column of one width; NULL rows map to NULL."""
+    return map_by_width(vectors, fn, what, width)
 
 
 @dataclass
@@ -164,7 +170,3 @@ class LinearScorer:
 
         return scores(_col(vec))
 
-
-def first_argmax_batch(scores: pa.Array) -> np.ndarray:
-    """1-based predicted class per row of a score batch."""
-    return first_argmax(to_matrix(scores, None, "argmax_classify")) + 1
