@@ -27,7 +27,7 @@ def indicators(labels: np.ndarray, k: int = 10) -> np.ndarray:
     return b
 
 
-class Reference:
+class BruteForce:
     def __init__(self, data_dir: str):
         df = duck(data_dir).execute(
             f"SELECT example_id, split, label, features, writer_id, source_file, captured_at, received_at "

@@ -4,13 +4,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from brute_force import Reference, cosine_features, indicators
+from brute_force import BruteForce, cosine_features, indicators
 from vecpipe.plans import approximate, diagnostics, pipelines, random_fft, selection
 
 
 @pytest.fixture(scope="module")
 def ref(sf001):
-    return Reference(sf001)
+    return BruteForce(sf001)
 
 
 def by_id(df):

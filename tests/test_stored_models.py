@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from brute_force import Reference, cosine_features
+from brute_force import BruteForce, cosine_features
 from conftest import duck
 from vecpipe.functions.signs import sign_vector
 from vecpipe.plans import stored_models
@@ -23,7 +23,7 @@ def dense(cells, model_id, p, k):
 
 
 def test_score_with_stored_model(spark, sf001):
-    ref = Reference(sf001)
+    ref = BruteForce(sf001)
     models, cells = registry(sf001)
     m = models[models.model_name == "glyph-linear-00"].iloc[0]
     a = cosine_features(ref.x, sign_vector(int(m.sign_key), 784), m.rectifier_floor, m.rectifier_alpha)
@@ -36,7 +36,7 @@ def test_score_with_stored_model(spark, sf001):
 
 
 def test_leaderboard(spark, sf001):
-    ref = Reference(sf001)
+    ref = BruteForce(sf001)
     te = ref.rows("test")
     models, cells = registry(sf001)
     board = stored_models.model_leaderboard(spark, sf001).toPandas().set_index("model_id")

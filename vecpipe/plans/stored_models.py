@@ -58,7 +58,7 @@ class StoredModel:
 def load_models(spark: SparkSession, data_dir: str, names=None) -> list[StoredModel]:
     """Registry rows with their count of missing weight cells; weights are loaded separately.
 
-    The registry rows (a few hundred bytes per model) come to the driver;
+    The registry rows (a few hundred bytes per model) come to the Spark driver;
     completeness is counted by a Spark aggregate over ``model_weights`` joined
     with the registry's shapes.
     """
