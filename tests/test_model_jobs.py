@@ -234,12 +234,13 @@ def test_fft_features_job_all_widths(spark, sf001):
     ).df().set_index("example_id").sort_index()
     got = vector_ops.fft_features_job(spark, sf001).toPandas().set_index("example_id").sort_index()
     assert list(got.index) == list(rows.index)
-    widths = set()
+    cosines = {}
     for x, (d, y) in zip(rows.features, zip(got.d, got.fft)):
         x = np.asarray(x, dtype=float)
-        widths.add(len(x))
         n = 1 << (len(x) - 1).bit_length()
-        want = x @ np.cos(2 * np.pi * np.outer(np.arange(len(x)), np.arange(n // 2)) / n)
+        if len(x) not in cosines:
+            cosines[len(x)] = np.cos(2 * np.pi * np.outer(np.arange(len(x)), np.arange(n // 2)) / n)
+        want = x @ cosines[len(x)]
         assert d == len(x) and len(y) == n // 2
         assert np.abs(np.asarray(y) - want).max() <= 1e-9 * np.abs(x).sum()
-    assert len(widths) > 1
+    assert len(cosines) > 1
