@@ -15,7 +15,12 @@ from vecpipe.functions.featurize import RandomFFTRecipe
 from vecpipe.functions.vectors import label_indicators
 from vecpipe.operators.evaluation import error_percent_column, with_predictions
 from vecpipe.operators.least_squares import LinearModel, weights_frame
-from vecpipe.operators.normal_equations import collect_statistics, normal_equation_cells
+from vecpipe.operators.normal_equations import (
+    cells_of,
+    collect_statistics,
+    normal_equation_rows,
+    sum_packed_rows,
+)
 from vecpipe.operators.solve import try_solve
 from vecpipe.sources.examples import unclean_reason
 from vecpipe.streaming.common import file_stream, read_batches, run_until_caught_up, write_batch
@@ -50,7 +55,7 @@ def stream_quarantine(spark: SparkSession, work_dir: str) -> DataFrame:
     return read_batches(spark, f"{work_dir}/quarantine", QUARANTINE_SCHEMA).drop("batch")
 
 
-SUMS_SCHEMA = "matrix string, i int, j int, value double"
+SUMS_SCHEMA = "grp bigint, m tinyint, i int, vals array<double>"
 
 
 def _versions_before(spark: SparkSession, sums_dir: str, before: int | None) -> tuple[DataFrame, int | None]:
@@ -66,45 +71,46 @@ def normal_equations_stream(spark: SparkSession, landing_dir: str, work_dir: str
                             max_files_per_trigger: int | None = 1, refit: bool = False) -> None:
     """Keep A^T A, A^T B and n of the clean train rows as versioned running sums.
 
-    After batch ``b`` the table ``sums/batch=b`` holds the summed cells over
-    every row seen so far: the previous version plus this batch's cells, added
-    by a Spark aggregate. A replayed batch recomputes its version from the
-    version before it, so no row is counted twice. With ``refit``, each batch
-    that brought train rows also publishes the weights solved from the new sums
-    under ``models/batch=b``.
+    After batch ``b`` the table ``sums/batch=b`` holds the packed statistics
+    (2p + 1 rows, see ``normal_equation_rows``) of every row seen so far: the
+    previous version plus this batch's statistics, added by the packed-row
+    reducer. A replayed batch recomputes its version from the version before
+    it, so no row is counted twice. With ``refit``, each batch that brought
+    train rows also publishes the weights solved from the new sums under
+    ``models/batch=b``.
     """
     stream = _clean_stream(file_stream(spark, landing_dir, schema, max_files_per_trigger), ["train"])
     sums_dir, models_dir = f"{work_dir}/sums", f"{work_dir}/models"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         prepared = batch.select("features", label_indicators("label", recipe.num_classes).alias("target"))
-        cells = normal_equation_cells(
-            prepared, "features", "target", recipe.featurizer(), recipe.width
-        ).drop("grp")
+        fresh = normal_equation_rows(prepared, "features", "target", recipe.featurizer(), recipe.width)
         previous, _ = _versions_before(spark, sums_dir, batch_id)
-        summed = previous.unionByName(cells).groupBy("matrix", "i", "j").agg(F.sum("value").alias("value"))
-        write_batch(summed, sums_dir, batch_id)
-        if refit and not batch.isEmpty():
+        write_batch(sum_packed_rows(previous.unionByName(fresh)), sums_dir, batch_id)
+        if refit:
             current = read_batches(spark, sums_dir, SUMS_SCHEMA).filter(F.col("batch") == batch_id)
-            ata, atb, n = collect_statistics(current.withColumn("grp", F.lit(0).cast("bigint")))[0]
-            w = try_solve(ata, atb, n)
-            if w is not None:
-                write_batch(weights_frame(spark, w).withColumn("n_rows", F.lit(n).cast("bigint")),
-                            models_dir, batch_id)
+            stats = collect_statistics(current.drop("batch"))
+            if 0 in stats and stats[0][2] > 0 and not batch.isEmpty():
+                ata, atb, n = stats[0]
+                w = try_solve(ata, atb, n)
+                if w is not None:
+                    write_batch(weights_frame(spark, w).withColumn("n_rows", F.lit(n).cast("bigint")),
+                                models_dir, batch_id)
 
     run_until_caught_up(stream, f"{work_dir}/checkpoint", handle)
 
 
 def current_sums(spark: SparkSession, work_dir: str) -> DataFrame:
     """The newest running sums as full matrices: ``(matrix, i, j, value, n_rows)``."""
-    cells, _ = _versions_before(spark, f"{work_dir}/sums", None)
-    n_cell = cells.filter(F.col("matrix") == "n").first()
-    n = int(round(n_cell.value)) if n_cell else 0
-    upper = cells.filter(F.col("matrix") != "n")
-    mirrored = upper.filter((F.col("matrix") == "ata") & (F.col("i") < F.col("j"))).select(
-        "matrix", F.col("j").alias("i"), F.col("i").alias("j"), "value"
+    packed, _ = _versions_before(spark, f"{work_dir}/sums", None)
+    n_row = packed.filter(F.col("m") == 2).select(F.col("vals")[0].alias("n")).first()
+    n = int(round(n_row.n)) if n_row else 0
+    cells = cells_of(packed)
+    mirrored = cells.filter((F.col("matrix") == "ata") & (F.col("i") < F.col("j"))).select(
+        "grp", "matrix", F.col("j").alias("i"), F.col("i").alias("j"), "value"
     )
-    return upper.unionByName(mirrored).withColumn("n_rows", F.lit(n).cast("bigint"))
+    full = cells.filter(F.col("matrix") != "n").unionByName(mirrored)
+    return full.select("matrix", "i", "j", "value", F.lit(n).cast("bigint").alias("n_rows"))
 
 
 def served_model(spark: SparkSession, work_dir: str) -> DataFrame:
