@@ -244,3 +244,14 @@ def test_fft_features_job_all_widths(spark, sf001):
         assert d == len(x) and len(y) == n // 2
         assert np.abs(np.asarray(y) - want).max() <= 1e-9 * np.abs(x).sum()
     assert len(cosines) > 1
+
+
+def test_writer_drift_adds_up(spark, sf001, ref):
+    drift = diagnostics.writer_drift(spark, sf001).toPandas()
+    by_writer = diagnostics.error_by_writer(spark, sf001).toPandas()
+    te = ref.rows("test")
+    assert drift.n_rows.sum() == te.sum()
+    assert drift.n_wrong.sum() == by_writer.n_wrong.sum()
+    summed = drift.groupby(drift.writer_id.fillna(-1)).n_rows.sum().sort_index()
+    direct = by_writer.set_index(by_writer.writer_id.fillna(-1)).n_rows.sort_index()
+    assert summed.tolist() == direct.tolist()

@@ -34,9 +34,12 @@ def main(argv=None) -> dict:
     job.add_argument("--width", type=int, default=784, help="input vector width")
     job.add_argument("--classes", type=int, default=10, help="number of classes")
     job.add_argument("--master", default=None)
+    job.add_argument("--ui", action="store_true", help="serve the Spark web UI while running")
     args = parser.parse_args(argv)
 
-    builder = SparkSession.builder.appName("vecpipe-classify")
+    builder = SparkSession.builder.appName("vecpipe-classify").config(
+        "spark.ui.enabled", "true" if args.ui else "false"
+    )
     if args.master:
         builder = builder.master(args.master)
     spark = builder.getOrCreate()

@@ -123,3 +123,15 @@ def error_by_capture_month(spark: SparkSession, data_dir: str) -> DataFrame:
     preds = standard_predictions(spark, data_dir, "test", ["captured_at"])
     month = F.from_utc_timestamp(F.date_trunc("month", F.to_utc_timestamp("captured_at", zone)), zone)
     return error_summary(preds.withColumn("month", month), "month")
+
+
+def writer_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out error per writer and UTC capture month, to see whether a writer's glyphs drift.
+
+    Unknown writers form one group with a NULL id. A writer holding a large
+    share of the rows is reduced by partial aggregation before the shuffle.
+    """
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    preds = standard_predictions(spark, data_dir, "test", ["writer_id", "captured_at"])
+    month = F.from_utc_timestamp(F.date_trunc("month", F.to_utc_timestamp("captured_at", zone)), zone)
+    return error_summary(preds.withColumn("month", month), "writer_id", "month")
