@@ -43,10 +43,25 @@ def read_batches(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
 
 def run_until_caught_up(stream: DataFrame, checkpoint_dir: str,
                         handle_batch: Callable[[DataFrame, int], None] | None = None,
-                        output_mode: str = "append") -> None:
-    """Process everything that has landed, then stop; a later call resumes from the checkpoint."""
-    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).outputMode(output_mode)
-    query = writer.foreachBatch(handle_batch).trigger(availableNow=True).start()
-    query.awaitTermination()
+                        output_mode: str = "append", state_partitions: int | None = None) -> None:
+    """Process everything that has landed, then stop; a later call resumes from the checkpoint.
+
+    ``state_partitions`` sets how many partitions the query's state (dedup
+    keys, aggregates) is spread over when the query first starts; Spark keeps
+    that number in the checkpoint for every restart. The session setting is
+    restored afterwards.
+    """
+    spark = stream.sparkSession
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    if state_partitions:
+        spark.conf.set(key, str(int(state_partitions)))
+    try:
+        writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).outputMode(output_mode)
+        query = writer.foreachBatch(handle_batch).trigger(availableNow=True).start()
+        query.awaitTermination()
+    finally:
+        if state_partitions:
+            spark.conf.set(key, previous)
     if query.exception() is not None:
         raise query.exception()

@@ -36,7 +36,7 @@ def _clean_stream(stream: DataFrame, splits=None) -> DataFrame:
 
 
 def validate_stream(spark: SparkSession, landing_dir: str, work_dir: str, schema,
-                    max_files_per_trigger: int | None = 1) -> None:
+                    max_files_per_trigger: int | None = 1, state_partitions: int | None = None) -> None:
     """Route arriving examples: unclean rows to ``quarantine`` with a reason, clean rows to ``clean``."""
     stream = file_stream(spark, landing_dir, schema, max_files_per_trigger)
     keyed = stream.dropDuplicates(["example_id"]).withColumn("reason", unclean_reason())
@@ -48,7 +48,7 @@ def validate_stream(spark: SparkSession, landing_dir: str, work_dir: str, schema
         write_batch(batch.filter(F.col("reason").isNull()).drop("reason"), f"{work_dir}/clean", batch_id)
         batch.unpersist()
 
-    run_until_caught_up(keyed, f"{work_dir}/checkpoint", handle)
+    run_until_caught_up(keyed, f"{work_dir}/checkpoint", handle, state_partitions=state_partitions)
 
 
 def stream_quarantine(spark: SparkSession, work_dir: str) -> DataFrame:
@@ -68,7 +68,8 @@ def _versions_before(spark: SparkSession, sums_dir: str, before: int | None) ->
 
 def normal_equations_stream(spark: SparkSession, landing_dir: str, work_dir: str, schema,
                             recipe: RandomFFTRecipe = RandomFFTRecipe(),
-                            max_files_per_trigger: int | None = 1, refit: bool = False) -> None:
+                            max_files_per_trigger: int | None = 1, refit: bool = False,
+                            state_partitions: int | None = None) -> None:
     """Keep A^T A, A^T B and n of the clean train rows as versioned running sums.
 
     After batch ``b`` the table ``sums/batch=b`` holds the packed statistics
@@ -97,7 +98,7 @@ def normal_equations_stream(spark: SparkSession, landing_dir: str, work_dir: str
                     write_batch(weights_frame(spark, w).withColumn("n_rows", F.lit(n).cast("bigint")),
                                 models_dir, batch_id)
 
-    run_until_caught_up(stream, f"{work_dir}/checkpoint", handle)
+    run_until_caught_up(stream, f"{work_dir}/checkpoint", handle, state_partitions=state_partitions)
 
 
 def current_sums(spark: SparkSession, work_dir: str) -> DataFrame:
@@ -122,7 +123,8 @@ def served_model(spark: SparkSession, work_dir: str) -> DataFrame:
 
 
 def classify_stream(spark: SparkSession, landing_dir: str, work_dir: str, schema, model: LinearModel,
-                    splits=("score",), max_files_per_trigger: int | None = 1) -> None:
+                    splits=("score",), max_files_per_trigger: int | None = 1,
+                    state_partitions: int | None = None) -> None:
     """Write one prediction per arriving clean example of ``splits``."""
     stream = _clean_stream(file_stream(spark, landing_dir, schema, max_files_per_trigger), list(splits))
     scored = with_predictions(stream.withColumn("scores", model.scores_column("features")), label=None)
@@ -131,7 +133,7 @@ def classify_stream(spark: SparkSession, landing_dir: str, work_dir: str, schema
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{work_dir}/predictions", batch_id)
 
-    run_until_caught_up(out, f"{work_dir}/checkpoint", handle)
+    run_until_caught_up(out, f"{work_dir}/checkpoint", handle, state_partitions=state_partitions)
 
 
 def stream_predictions(spark: SparkSession, work_dir: str) -> DataFrame:
@@ -141,7 +143,8 @@ def stream_predictions(spark: SparkSession, work_dir: str) -> DataFrame:
 
 
 def daily_error_stream(spark: SparkSession, landing_dir: str, work_dir: str, schema, model: LinearModel,
-                       max_files_per_trigger: int | None = 1) -> None:
+                       max_files_per_trigger: int | None = 1,
+                       state_partitions: int | None = None) -> None:
     """Error per UTC capture day of arriving clean test rows, updated when late rows arrive.
 
     The per-day counts are a streaming aggregate kept in the checkpoint's state
@@ -159,7 +162,8 @@ def daily_error_stream(spark: SparkSession, landing_dir: str, work_dir: str, sch
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{work_dir}/days", batch_id)
 
-    run_until_caught_up(per_day, f"{work_dir}/checkpoint", handle, output_mode="update")
+    run_until_caught_up(per_day, f"{work_dir}/checkpoint", handle, output_mode="update",
+                        state_partitions=state_partitions)
 
 
 def daily_error(spark: SparkSession, work_dir: str) -> DataFrame:
