@@ -103,3 +103,31 @@ def test_validated_table_round_trip(spark, odd, scratch):
     assert sorted(train.example_id) == sorted(direct.example_id)
     again = validate_examples(spark, odd, scratch).count()
     assert again == len(got)
+
+
+def test_replayed_batch_is_written_once(spark, scratch):
+    from pyspark.sql.types import StructType
+
+    from vecpipe.streaming.common import file_stream, read_batches, run_until_caught_up, write_batch
+
+    landing, sink, ckpt = f"{scratch}/landing", f"{scratch}/sink", f"{scratch}/ckpt"
+    spark.createDataFrame([(i,) for i in range(10)], "k bigint").coalesce(1).write.parquet(landing)
+    schema = StructType.fromJson({"type": "struct", "fields": [
+        {"name": "k", "type": "long", "nullable": True, "metadata": {}}]})
+    crashed = []
+
+    def write_then_crash(batch, batch_id):
+        write_batch(batch, sink, batch_id)
+        if not crashed:
+            crashed.append(batch_id)
+            raise RuntimeError("stop after the sink write, before the commit")
+
+    stream = file_stream(spark, landing, schema)
+    try:
+        run_until_caught_up(stream, ckpt, write_then_crash)
+    except Exception:
+        pass
+    assert crashed == [0]
+    run_until_caught_up(file_stream(spark, landing, schema), ckpt, lambda b, i: write_batch(b, sink, i))
+    rows = read_batches(spark, sink, "k bigint").toPandas()
+    assert sorted(rows.k) == list(range(10)) and set(rows.batch) == {0}
