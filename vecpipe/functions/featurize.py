@@ -67,11 +67,26 @@ def _fft_rows(vectors) -> pa.Array:
     return map_by_width(vectors, fft_half_real, "fft_features")
 
 
+def evaluated_once(udf):
+    """The UDF marked so Catalyst never copies it into a pushed-down filter.
+
+    The kernels are pure, but a filter on a UDF's output is pushed below the
+    projection that computes it only through deterministic projections; a
+    pushed filter would evaluate the whole FFT or parse a second time. Marked
+    this way, each row runs the kernel once, and a lost shuffle reruns its
+    whole stage, which stays correct.
+    """
+    return udf.asNondeterministic()
+
+
 @F.arrow_udf(VECTOR_TYPE)
 def _fft_udf(vectors: pa.Array) -> pa.Array:
     return _fft_rows(vectors)
 
 
+_fft_udf = evaluated_once(_fft_udf)
+
+
 def fft_features(vec) -> Column:
     """Real parts of the first N/2 DFT bins after zero-padding to N = 2^ceil(log2 d).
 
@@ -130,7 +145,7 @@ class RandomFFTRecipe:
         def random_fft(vectors: pa.Array) -> pa.Array:
             return _apply_dense(vectors, width, featurize, "random_fft_features")
 
-        return random_fft(_col(vec))
+        return evaluated_once(random_fft)(_col(vec))
 
 
 def _apply_dense(vectors, width, fn, what) -> pa.Array:
@@ -168,5 +183,5 @@ class LinearScorer:
         def scores(vectors: pa.Array) -> pa.Array:
             return _apply_dense(vectors, width, kernel, what)
 
-        return scores(_col(vec))
+        return evaluated_once(scores)(_col(vec))
 

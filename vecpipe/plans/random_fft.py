@@ -20,6 +20,7 @@ from vecpipe.plans.standard import (
     STANDARD_RECIPE,
     clean_split,
     fit_standard,
+    predictions,
     standard_predictions,
 )
 
@@ -131,7 +132,9 @@ def train_test_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_unlabeled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted class and top score of every clean scan awaiting a class."""
-    scored = standard_predictions(spark, data_dir, "score").filter(F.col("label").isNull())
+    model = fit_standard(spark, data_dir)
+    unlabeled = clean_split(spark, data_dir, "score").filter(F.col("label").isNull())
+    scored = predictions(model, unlabeled.select("example_id", "features"), label=None)
     return scored.select(
         "example_id",
         F.col("predicted").alias("predicted_label"),
