@@ -1,6 +1,7 @@
 """Streaming jobs on small made-up deliveries: restarts, copies and replays count once."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from vecpipe.plans.examples import class_balance_of
@@ -95,14 +96,16 @@ def test_validated_table_round_trip(spark, odd, scratch):
     from vecpipe.sources.examples import clean_examples, read_clean_examples
     from vecpipe.sources.tables import read_table
 
-    got = validate_examples(spark, odd, scratch).toPandas().sort_values("example_id").reset_index(drop=True)
+    first = f"{scratch}/first"
+    got = validate_examples(spark, odd, first).toPandas().sort_values("example_id").reset_index(drop=True)
     want = quarantine_of(spark, odd).toPandas().sort_values("example_id").reset_index(drop=True)
     assert got.equals(want[got.columns])
-    train = read_clean_examples(spark, scratch, "train").select("example_id").toPandas()
+    train = read_clean_examples(spark, first, "train").select("example_id").toPandas()
     direct = clean_examples(read_table(spark, odd, "scan_examples"), "train").select("example_id").toPandas()
     assert sorted(train.example_id) == sorted(direct.example_id)
-    again = validate_examples(spark, odd, scratch).count()
-    assert again == len(got)
+    assert validate_examples(spark, odd, f"{scratch}/second").count() == len(got)
+    with pytest.raises(Exception):
+        validate_examples(spark, odd, first)
 
 
 def test_replayed_batch_is_written_once(spark, scratch):

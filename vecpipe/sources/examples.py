@@ -81,16 +81,16 @@ def distinct_examples(scan: DataFrame) -> DataFrame:
 def write_validated_examples(scan: DataFrame, out_dir: str, width: int = EXAMPLE_WIDTH) -> str:
     """Validate and deduplicate once, writing every distinct row with its reason.
 
-    The table at ``out_dir`` is partitioned by ``clean`` and ``split``: the
-    ``clean=false`` part is the quarantine, the ``clean=true`` part the clean
-    examples every model job can read without deduplicating again (a job that
-    needs only the train rows reads only that partition). One pass, one
-    shuffle, one write; rerunning replaces the table.
+    The table at ``out_dir`` (a new folder; an existing one is an error) is
+    partitioned by ``clean`` and ``split``: the ``clean=false`` part is the
+    quarantine, the ``clean=true`` part the clean examples every model job can
+    read without deduplicating again (a job that needs only the train rows
+    reads only that partition). One pass, one shuffle, one write.
     """
     rows = distinct_examples(scan).withColumn("reason", unclean_reason(width))
     (
         rows.withColumn("clean", F.col("reason").isNull())
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("clean", "split")
         .parquet(out_dir)
     )

@@ -7,6 +7,7 @@ is read from the session; nothing here falls back to a machine-local folder.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -35,6 +36,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching a glob pattern whose write job committed (they hold ``_SUCCESS``)."""
+    jvm = spark.sparkContext._jvm
+    glob = jvm.org.apache.hadoop.fs.Path(pattern.rstrip("/") + "/_SUCCESS")
+    fs = glob.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(glob)
+    if found is None:
+        return []
+    return sorted(str(status.getPath().getParent().toString()) for status in found)
+
+
+def attempt_id() -> str:
+    """A new id that sorts by creation time."""
+    return f"{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
+
+
 def read_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing was written there yet."""
     if not path_exists(spark, path):

@@ -1,9 +1,10 @@
 """Shared pieces of the streaming jobs: sources, idempotent batch sinks, runs.
 
 Sources are file streams over a landing folder where new Parquet files appear.
-Sinks are ``foreachBatch`` writers that put every micro-batch's output in its
-own ``batch=<id>`` folder with overwrite: a batch replayed after a failure or
-restart rewrites the same folder, so nothing is written twice. Progress and
+Sinks are ``foreachBatch`` writers that put every attempt at a micro-batch in
+its own ``batch=<id>/attempt=<id>`` folder; nothing is ever overwritten or
+deleted. Readers take one committed attempt per batch, so a batch replayed
+after a failure or restart is counted once. Progress and
 operator state (deduplication keys, running aggregates) live in the query's
 checkpoint folder, so a stopped query resumes where it stopped.
 """
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vecpipe.sources.storage import path_exists
+from vecpipe.sources.storage import attempt_id, committed_folders, path_exists
 
 
 def file_stream(spark: SparkSession, landing_dir: str, schema: StructType,
@@ -29,16 +30,28 @@ def file_stream(spark: SparkSession, landing_dir: str, schema: StructType,
 
 
 def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to ``table_dir/batch=<id>``, replacing an earlier attempt."""
-    df.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
+    """Write one attempt at a micro-batch to a new ``table_dir/batch=<id>/attempt=<id>`` folder."""
+    df.write.mode("errorifexists").parquet(f"{table_dir}/batch={batch_id}/attempt={attempt_id()}")
+
+
+def committed_batches(spark: SparkSession, table_dir: str) -> list[str]:
+    """One committed attempt folder per batch: the first one that committed."""
+    chosen: dict[str, str] = {}
+    for folder in committed_folders(spark, f"{table_dir}/batch=*/attempt=*"):
+        batch = folder.rsplit("/", 2)[-2]
+        if batch not in chosen or folder < chosen[batch]:
+            chosen[batch] = folder
+    return sorted(chosen.values())
 
 
 def read_batches(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
-    """Every batch folder of a table written by ``write_batch`` (empty before the first)."""
-    if not path_exists(spark, table_dir):
-        return spark.createDataFrame([], f"batch bigint, {schema}")
+    """Rows of a table written by ``write_batch``, one attempt per batch (empty before the first)."""
     names = [f.name for f in spark.createDataFrame([], schema).schema.fields]
-    return spark.read.parquet(table_dir).select(F.col("batch").cast("bigint"), *names)
+    folders = committed_batches(spark, table_dir) if path_exists(spark, table_dir) else []
+    if not folders:
+        return spark.createDataFrame([], f"batch bigint, {schema}")
+    rows = spark.read.option("basePath", table_dir).parquet(*folders)
+    return rows.select(F.col("batch").cast("bigint"), *names)
 
 
 def run_until_caught_up(stream: DataFrame, checkpoint_dir: str,
