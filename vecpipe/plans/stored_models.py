@@ -31,6 +31,8 @@ STANDARD_MODEL_NAME = "glyph-linear-00"
 # Models scored together in one pass over the examples; a larger registry is
 # scored in several passes so each task's closure stays small.
 MODELS_PER_PASS = 64
+# Registry rows (model id and shape, a few bytes each) broadcast to the weight scan.
+MAX_BROADCAST_MODELS = 100_000
 
 
 @dataclass
@@ -75,10 +77,11 @@ def load_models(spark: SparkSession, data_dir: str, names=None) -> list[StoredMo
         [(int(r.model_id), padded_width(r.input_width) // 2, int(r.n_classes)) for r in rows],
         "model_id bigint, p int, k int",
     )
+    shapes = F.broadcast(shapes) if len(rows) <= MAX_BROADCAST_MODELS else shapes
     present = {
         r.model_id: r.cells
         for r in read_table(spark, data_dir, "model_weights")
-        .join(F.broadcast(shapes), "model_id")
+        .join(shapes, "model_id")
         .filter((F.col("feature_idx") >= 0) & (F.col("feature_idx") < F.col("p"))
                 & (F.col("class_label") >= 1) & (F.col("class_label") <= F.col("k")))
         .dropDuplicates(["model_id", "feature_idx", "class_label"])
