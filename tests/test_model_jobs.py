@@ -255,3 +255,14 @@ def test_writer_drift_adds_up(spark, sf001, ref):
     summed = drift.groupby(drift.writer_id.fillna(-1)).n_rows.sum().sort_index()
     direct = by_writer.set_index(by_writer.writer_id.fillna(-1)).n_rows.sort_index()
     assert summed.tolist() == direct.tolist()
+
+
+def test_fit_and_evaluate_on_odd_rows(spark, odd):
+    ref = BruteForce(odd)
+    w = weights_matrix(random_fft.random_fft_fit(spark, odd).toPandas())
+    assert (np.abs(w - ref.w) <= 1e-6 * np.abs(ref.w).max(axis=0)).all()
+    te = ref.rows("test")
+    row = random_fft.random_fft_evaluate(spark, odd).first()
+    assert (row.n_rows, row.n_wrong) == (te.sum(), int((ref.pred[te] != ref.label[te]).sum()))
+    feats = random_fft.random_fft_features(spark, odd).select("example_id").toPandas()
+    assert feats.example_id.is_unique and len(feats) == len(ref.df)
