@@ -266,3 +266,9 @@ def test_fit_and_evaluate_on_odd_rows(spark, odd):
     assert (row.n_rows, row.n_wrong) == (te.sum(), int((ref.pred[te] != ref.label[te]).sum()))
     feats = random_fft.random_fft_features(spark, odd).select("example_id").toPandas()
     assert feats.example_id.is_unique and len(feats) == len(ref.df)
+
+
+def test_model_learns(spark, sf001):
+    # ten classes: guessing gives about 90% error
+    test_error = random_fft.random_fft_evaluate(spark, sf001).first().error_percent
+    assert test_error < 20
