@@ -14,13 +14,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vecpipe.functions.arrays import as_array, to_matrix
 from vecpipe.functions.featurize import RandomFFTRecipe
 from vecpipe.functions.kernels import fft_half_real, padded_width, rectify
-from vecpipe.operators.evaluation import error_percent_column
 from vecpipe.operators.least_squares import LinearModel
 from vecpipe.plans.standard import clean_split, predictions
 from vecpipe.sources.examples import EXAMPLE_WIDTH
@@ -187,27 +186,30 @@ def _error_counts(examples: DataFrame, models: list[StoredModel]) -> DataFrame:
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every registered model evaluated on the clean held-out examples and ranked by error."""
+    """Every registered model evaluated on the clean held-out examples and ranked by error.
+
+    The error counts are one pass over the test rows per chunk of models; the
+    board itself has one row per registered model, so it is assembled and
+    ranked on the Spark driver.
+    """
     models = load_models(spark, data_dir)
-    registry = spark.createDataFrame(
-        [(m.model_id, m.model_name, m.status()) for m in models],
-        "model_id bigint, model_name string, status string",
-    )
     ok = [m for m in models if m.status() == "ok"]
     test = clean_split(spark, data_dir, "test")
-    counts = None
+    counts: dict[int, tuple[int, int]] = {}
     for start in range(0, len(ok), MODELS_PER_PASS):
         chunk = with_weights(spark, data_dir, ok[start:start + MODELS_PER_PASS])
-        part = _error_counts(test, chunk)
-        counts = part if counts is None else counts.unionByName(part)
-    if counts is None:
-        counts = spark.createDataFrame([], "model_id bigint, n_rows bigint, n_wrong bigint")
-    board = registry.join(counts, "model_id", "left").withColumn(
-        "error_percent", error_percent_column(F.col("n_wrong"), F.col("n_rows"))
-    )
-    ranked = board.filter(F.col("status") == "ok").select(
-        "model_id", F.rank().over(Window.orderBy("error_percent")).cast("int").alias("rank")
-    )
-    return board.join(ranked, "model_id", "left").select(
-        "model_id", "model_name", "status", "n_rows", "n_wrong", "error_percent", "rank"
+        for r in _error_counts(test, chunk).collect():
+            counts[r.model_id] = (r.n_rows, r.n_wrong)
+    rows = []
+    for m in models:
+        n_rows, n_wrong = counts.get(m.model_id, (0, 0)) if m.status() == "ok" else (None, None)
+        error = 100.0 * n_wrong / n_rows if n_rows else None
+        rows.append([m.model_id, m.model_name, m.status(), n_rows, n_wrong, error])
+    errors = [r[5] for r in rows if r[2] == "ok" and r[5] is not None]
+    for r in rows:
+        r.append(1 + sum(e < r[5] for e in errors) if r[2] == "ok" and r[5] is not None else None)
+    return spark.createDataFrame(
+        [tuple(r) for r in rows],
+        "model_id bigint, model_name string, status string, n_rows bigint, n_wrong bigint, "
+        "error_percent double, rank int",
     )
