@@ -272,3 +272,21 @@ def test_model_learns(spark, sf001):
     # ten classes: guessing gives about 90% error
     test_error = random_fft.random_fft_evaluate(spark, sf001).first().error_percent
     assert test_error < 20
+
+
+def test_jobs_read_a_registered_validated_table(spark, sf001, scratch):
+    from vecpipe.plans.standard import register_validated_examples, unregister_validated_examples
+    from vecpipe.sources.examples import write_validated_examples
+    from vecpipe.sources.tables import read_table
+
+    raw = random_fft.random_fft_evaluate(spark, sf001).first()
+    write_validated_examples(read_table(spark, sf001, "scan_examples"), f"{scratch}/validated")
+    register_validated_examples(spark, sf001, f"{scratch}/validated")
+    try:
+        df = diagnostics.per_class_error(spark, sf001)
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "SortAggregate" not in plan
+        assert df.toPandas().n_wrong.sum() == raw.n_wrong
+        assert random_fft.random_fft_evaluate(spark, sf001).first() == raw
+    finally:
+        unregister_validated_examples(spark, sf001)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from vecpipe.functions.featurize import RandomFFTRecipe
 from vecpipe.operators.evaluation import with_predictions
 from vecpipe.operators.least_squares import LinearModel, fit_recipe
-from vecpipe.sources.examples import clean_examples
+from vecpipe.sources.examples import clean_examples, read_clean_examples
 from vecpipe.sources.tables import read_table
 
 STANDARD_RECIPE = RandomFFTRecipe()
@@ -22,7 +22,29 @@ def scan_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "scan_examples")
 
 
+# Session setting naming the validated table registered for a data folder.
+VALIDATED_SETTING = "vecpipe.validatedExamples"
+
+
+def register_validated_examples(spark: SparkSession, data_dir: str, validated_dir: str) -> None:
+    """Let every job of this session read the clean examples of ``data_dir`` from a validated table.
+
+    ``validated_dir`` holds the output of ``write_validated_examples`` for the
+    same ``scan_examples``. Jobs then read the clean rows of the splits they need
+    by partition pruning, without deduplicating the raw table again.
+    """
+    spark.conf.set(f"{VALIDATED_SETTING}.{data_dir}", validated_dir)
+
+
+def unregister_validated_examples(spark: SparkSession, data_dir: str) -> None:
+    spark.conf.unset(f"{VALIDATED_SETTING}.{data_dir}")
+
+
 def clean_split(spark: SparkSession, data_dir: str, splits) -> DataFrame:
+    """Distinct clean examples of ``splits``: from a registered validated table, else from the raw table."""
+    validated = spark.conf.get(f"{VALIDATED_SETTING}.{data_dir}", None)
+    if validated:
+        return read_clean_examples(spark, validated, splits)
     return clean_examples(scan_examples(spark, data_dir), splits)
 
 
