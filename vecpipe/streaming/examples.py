@@ -66,6 +66,11 @@ def _versions_before(spark: SparkSession, sums_dir: str, before: int | None) ->
     return versions.filter(F.col("batch") == F.lit(last)).drop("batch"), last
 
 
+def _row_count(packed: DataFrame) -> int:
+    row = packed.filter(F.col("m") == 2).select(F.col("vals")[0].alias("n")).first()
+    return int(round(row.n)) if row else 0
+
+
 def normal_equations_stream(spark: SparkSession, landing_dir: str, work_dir: str, schema,
                             recipe: RandomFFTRecipe = RandomFFTRecipe(),
                             max_files_per_trigger: int | None = 1, refit: bool = False,
@@ -89,9 +94,10 @@ def normal_equations_stream(spark: SparkSession, landing_dir: str, work_dir: str
         previous, _ = _versions_before(spark, sums_dir, batch_id)
         write_batch(sum_packed_rows(previous.unionByName(fresh)), sums_dir, batch_id)
         if refit:
-            current = read_batches(spark, sums_dir, SUMS_SCHEMA).filter(F.col("batch") == batch_id)
-            stats = collect_statistics(current.drop("batch"))
-            if 0 in stats and stats[0][2] > 0 and not batch.isEmpty():
+            current, _ = _versions_before(spark, sums_dir, batch_id + 1)
+            stats = collect_statistics(current)
+            n_before = _row_count(previous)
+            if 0 in stats and stats[0][2] > n_before:
                 ata, atb, n = stats[0]
                 w = try_solve(ata, atb, n)
                 if w is not None:
@@ -104,8 +110,7 @@ def normal_equations_stream(spark: SparkSession, landing_dir: str, work_dir: str
 def current_sums(spark: SparkSession, work_dir: str) -> DataFrame:
     """The newest running sums as full matrices: ``(matrix, i, j, value, n_rows)``."""
     packed, _ = _versions_before(spark, f"{work_dir}/sums", None)
-    n_row = packed.filter(F.col("m") == 2).select(F.col("vals")[0].alias("n")).first()
-    n = int(round(n_row.n)) if n_row else 0
+    n = _row_count(packed)
     cells = cells_of(packed)
     mirrored = cells.filter((F.col("matrix") == "ata") & (F.col("i") < F.col("j"))).select(
         "grp", "matrix", F.col("j").alias("i"), F.col("i").alias("j"), "value"
