@@ -290,3 +290,27 @@ def test_jobs_read_a_registered_validated_table(spark, sf001, scratch):
         assert random_fft.random_fft_evaluate(spark, sf001).first() == raw
     finally:
         unregister_validated_examples(spark, sf001)
+
+
+def test_monthly_store_replaces_a_rerun_month_only(spark, sf001, scratch):
+    import glob
+
+    from vecpipe.plans.selection import latest_months, store_monthly_statistics, utc_month_key
+    from vecpipe.plans.standard import clean_split
+
+    train = clean_split(spark, sf001, "train").select(
+        "features", "label", utc_month_key("received_at", spark).alias("month_key"))
+    store = f"{scratch}/store"
+    store_monthly_statistics(spark, train, store)
+    months = sorted(r.month_key for r in train.select("month_key").distinct().collect())
+    before = {r.month_key: r.n for r in latest_months(spark, store).filter("m = 2")
+              .selectExpr("month_key", "vals[0] AS n").collect()}
+    # process the last month again, on half of its rows
+    again = train.filter(train.month_key == months[-1]).sample(fraction=0.5, seed=3)
+    store_monthly_statistics(spark, again, store)
+    after = {r.month_key: r.n for r in latest_months(spark, store).filter("m = 2")
+             .selectExpr("month_key", "vals[0] AS n").collect()}
+    assert after[months[-1]] == again.count()
+    assert {k: v for k, v in after.items() if k != months[-1]} == {
+        k: v for k, v in before.items() if k != months[-1]}
+    assert len(glob.glob(f"{store}/run=*/_SUCCESS")) == 2
