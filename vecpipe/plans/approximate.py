@@ -16,7 +16,7 @@ from vecpipe.plans.standard import STANDARD_RECIPE, clean_split, fit_standard, p
 
 QUANTILES = (0.01, 0.5, 0.99)
 # Relative rank error of percentile_approx is 1 / QUANTILE_ACCURACY.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 1_000
 SAMPLE_FRACTION = 0.1
 SAMPLE_SEED = 17
 # Rows of the CountSketch: residual is about (1 + p / rows) times the optimum.
