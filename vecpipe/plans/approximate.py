@@ -97,9 +97,9 @@ def sketch_rows(examples: DataFrame, recipe=STANDARD_RECIPE, rows: int = SKETCH_
             b = to_matrix(batch.column(1), None, "sketched_least_squares target")
             ab = np.hstack([a, b]) * as_array(batch.column(3)).to_numpy(zero_copy_only=False)[:, None]
             keys = as_array(batch.column(2)).to_numpy(zero_copy_only=False)
-            uniq, inv = np.unique(keys, return_inverse=True)
-            summed = np.zeros((len(uniq), ab.shape[1]))
-            np.add.at(summed, inv, ab)
+            order = np.argsort(keys, kind="stable")
+            uniq, starts = np.unique(keys[order], return_index=True)
+            summed = np.add.reduceat(ab[order], starts, axis=0)
             for k, row in zip(uniq.tolist(), summed):
                 if k in acc:
                     acc[k] += row
