@@ -63,7 +63,11 @@ def _pack(groups: dict) -> pa.RecordBatch:
 
 
 def _sum_by_key(batches):
-    """Reducer: one running elementwise sum per ``(grp, m, i)`` key of packed rows."""
+    """Reducer: one running elementwise sum per ``(grp, m, i)`` key of packed rows.
+
+    Each batch is sorted by key and every key's rows are added with one 2-D
+    gather, so Python work grows with keys, not rows.
+    """
     sums: dict[tuple[int, int, int], np.ndarray] = {}
     for batch in batches:
         if batch.num_rows == 0:
@@ -74,17 +78,27 @@ def _sum_by_key(batches):
         vals = as_array(batch.column(3))
         offsets = vals.offsets.to_numpy()
         flat = vals.flatten().to_numpy(zero_copy_only=False)
-        base = offsets[0]
-        for r in range(len(grp)):
-            key = (int(grp[r]), int(m[r]), int(i[r]))
-            row = flat[offsets[r] - base: offsets[r + 1] - base]
+        starts = offsets[:-1] - offsets[0]
+        lengths = np.diff(offsets)
+        order = np.lexsort((i, m, grp))
+        g, mm, ii = grp[order], m[order], i[order]
+        new_key = np.ones(len(order), dtype=bool)
+        new_key[1:] = (g[1:] != g[:-1]) | (mm[1:] != mm[:-1]) | (ii[1:] != ii[:-1])
+        bounds = np.append(np.flatnonzero(new_key), len(order))
+        for lo, hi in zip(bounds[:-1], bounds[1:]):
+            rows = order[lo:hi]
+            width = int(lengths[rows[0]])
+            if (lengths[rows] != width).any():
+                raise ValueError("normal_equations: rows of different widths in one table")
+            total = flat[starts[rows][:, None] + np.arange(width)[None, :]].sum(axis=0)
+            key = (int(g[lo]), int(mm[lo]), int(ii[lo]))
             acc = sums.get(key)
             if acc is None:
-                sums[key] = row.copy()
-            elif len(acc) != len(row):
+                sums[key] = total
+            elif len(acc) != width:
                 raise ValueError("normal_equations: rows of different widths in one table")
             else:
-                acc += row
+                acc += total
     if sums:
         keys = list(sums)
         yield packed_batch(keys, [sums[k] for k in keys])
