@@ -314,3 +314,11 @@ def test_monthly_store_replaces_a_rerun_month_only(spark, sf001, scratch):
     assert {k: v for k, v in after.items() if k != months[-1]} == {
         k: v for k, v in before.items() if k != months[-1]}
     assert len(glob.glob(f"{store}/run=*/_SUCCESS")) == 2
+
+
+def test_kernels_run_once_under_filters(spark, sf001):
+    from vecpipe.plans import ingest
+
+    for df in (diagnostics.misclassified_examples(spark, sf001), ingest.csv_line_quarantine(spark, sf001)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("ArrowEvalPython") == 1
