@@ -7,15 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vecpipe.llm.class_lm import class_scores
 from vecpipe.llm.exact_dedup import exact_copies
 from vecpipe.llm.mixing import mixed
 from vecpipe.llm.near_dedup import near_copies
 from vecpipe.llm.packing import packed, read_ranks
+from vecpipe.llm.quality import fit_quality
 from vecpipe.llm.sharding import sharded
 from vecpipe.llm.url_filter import judged_urls
 from vecpipe.sources.tables import read_table
 
 SHARDS = 40
+GRADES = 3
 SEQUENCE_TOKENS = 1024
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 
@@ -67,3 +70,28 @@ def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "start", (F.octet_length("tokens") / 4).cast("long").alias("length"),
         F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset",
     )
+
+
+def quality_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grades from the labels: 0 for low quality, 1 for good but toxic, 2 for good texts."""
+    labels = read_table(spark, data_dir, "labels")
+    grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("quality") == 1, 2)
+    return labels.select("doc_id", grade.alias("grade"))
+
+
+def grade_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected quality grade of every document, and whether it is good enough to keep."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_quality(docs, quality_ratings(spark, data_dir), GRADES)
+    return docs.select("doc_id", model.score(F.col("text")).alias("score")).select(
+        "doc_id", "score", model.expected(F.col("score")).alias("expected_grade"),
+        model.at_least(F.col("score"), 1).alias("p_acceptable"),
+        model.at_least(F.col("score"), 2).alias("p_good"),
+        (model.at_least(F.col("score"), 1) >= 0.5).alias("kept"),
+    )
+
+
+def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a class model of nine tenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return class_scores(read_table(spark, data_dir, "documents"), held_out=held_out)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vecpipe.llm.components import connected_components
-from vecpipe.llm.text import hashed_words, mix, text_slices
+from vecpipe.llm.text import hashed_words, mix, ragged, text_slices
 
 BANDS = 32
 ROWS = 6  # hashes of a band: sets with similarity 0.8 share no band once in 17,000 pairs
@@ -35,8 +35,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     A text with fewer words is one run; one without words has none.
     """
     words = hashed_words(texts)
-    ends = words.counts.cumsum()
-    for start, end in zip(ends - words.counts, ends, strict=True):
+    for start, end in zip(*ragged(words.counts), strict=True):
         own = words.hashes[start:end]
         runs = max(1, len(own) - width + 1) if len(own) else 0
         total = np.zeros(runs, np.uint64)

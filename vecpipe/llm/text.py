@@ -31,15 +31,18 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def byte_codes(fold_case: bool) -> np.ndarray:
-    """A random 64-bit code for each byte, 0 for spaces; A-Z as a-z when folding case."""
+def byte_codes() -> np.ndarray:
+    """A random 64-bit code for each byte, 0 for spaces; A-Z as a-z."""
     codes = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    if fold_case:
-        codes[ord("A") : ord("Z") + 1] = codes[ord("a") : ord("z") + 1]
+    codes[ord("A") : ord("Z") + 1] = codes[ord("a") : ord("z") + 1]
     codes[SPACE_BYTES] = 0
     return codes
 
 
+BYTE_CODES = byte_codes()
+BASE = 0xD6E8FEB86659FD93
+
+
 def powers(base: int, n: int) -> np.ndarray:
     """1, base, base^2, ... modulo 2^64."""
     factors = np.full(n, base, np.uint64)
@@ -48,58 +51,54 @@ def powers(base: int, n: int) -> np.ndarray:
 
 
 class Words(NamedTuple):
-    """The words of a batch of texts, in order: their hashes, how many each text has,
-    and the last two bytes of each (its ending)."""
+    """The words of a batch of texts, in order: their hashes, how many each text has, and
+    the places of their first and last bytes in ``data``."""
 
     hashes: np.ndarray
     counts: np.ndarray
-    endings: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+    data: np.ndarray
 
 
-def hashed_words(texts: pa.Array, fold_case: bool = True) -> Words:
-    """Hashes every word of a batch of texts to 64 bits.
+def hashed_words(texts: pa.Array) -> Words:
+    """Hashes every word of a batch of texts, with A-Z as a-z, to 64 bits.
 
     A word's hash is a polynomial in the codes of its bytes, summed for all words of a
     span at once, so there is no Python step per word.
     """
     ended = pc.binary_join_element_wise(pc.fill_null(texts.cast(pa.string()), ""), "\n", "")
     _, offsets, data = ended.buffers()
-    offsets = np.frombuffer(offsets, np.int32)[ended.offset : ended.offset + len(ended) + 1] if len(ended) else np.zeros(1, np.int32)
-    data = np.frombuffer(data, np.uint8)[: offsets[-1]] if data else np.zeros(0, np.uint8)
-    codes, base = byte_codes(fold_case), 0xD6E8FEB86659FD93
-    size, up = 0, None
-    hashes, starts, endings = [], [], []
-    at, span = int(offsets[0]), SPAN
+    offsets = np.frombuffer(offsets, np.int32, len(ended) + 1, 4 * ended.offset) if len(ended) else np.zeros(1, np.int32)
+    data = np.frombuffer(data, np.uint8, int(offsets[-1])) if len(ended) else np.zeros(0, np.uint8)
+    hashes, first, last = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    at, span, up = int(offsets[0]), SPAN, np.zeros(0, np.uint64)
     while at < len(data):
-        part = codes[data[at : at + span]]
+        part = BYTE_CODES[data[at : at + span]]
         inside = part != 0
-        spaces = np.flatnonzero(~inside[-min(len(inside), 4096) :])
-        if not len(spaces):
-            spaces = np.flatnonzero(~inside)
-            if not len(spaces):
-                span *= 2
-                continue
-            end = int(spaces[-1]) + 1
-        else:
-            end = len(inside) - min(len(inside), 4096) + int(spaces[-1]) + 1
+        end = len(inside) - int(np.argmin(inside[::-1]))
+        if inside[end - 1]:  # a word longer than the span
+            span *= 2
+            continue
         part, inside = part[:end], inside[:end]
-        if size < end:
-            size = max(end, SPAN)
-            up, down = powers(base, size), powers(pow(base, -1, 1 << 64), size)
-        edge = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-        if inside[0]:
-            edge = np.concatenate([[0], edge])
-        first, last = edge[::2], edge[1::2] - 1
-        if len(first):
-            hashes.append(mix(np.add.reduceat(part * up[:end], first) * down[first]))
-            starts.append(first + at)
-            here = data[at : at + end].astype(np.uint16)
-            endings.append(here[last] + np.uint16(256) * np.where(last > first, here[last - 1], 0).astype(np.uint16))
+        if len(up) < end:
+            up, down = powers(BASE, max(end, SPAN)), powers(pow(BASE, -1, 1 << 64), max(end, SPAN))
+        edges = np.flatnonzero(np.diff(inside, prepend=False))
+        if len(edges):
+            starts = edges[::2]
+            hashes.append(mix(np.add.reduceat(part * up[:end], starts) * down[starts]))
+            first.append(starts + at)
+            last.append(edges[1::2] - 1 + at)
         at, span = at + end, SPAN
-    if not hashes:
-        return Words(np.zeros(0, np.uint64), np.zeros(len(texts), np.int64), np.zeros(0, np.uint16))
-    counts = np.diff(np.searchsorted(np.concatenate(starts), offsets))
-    return Words(np.concatenate(hashes), counts.astype(np.int64), np.concatenate(endings))
+    first = np.concatenate(first)
+    counts = np.diff(np.searchsorted(first, offsets))
+    return Words(np.concatenate(hashes), counts, first, np.concatenate(last), data)
+
+
+def ragged(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of consecutive runs with the given lengths."""
+    ends = counts.cumsum()
+    return ends - counts, ends
 
 
 def text_slices(texts: pa.Array, limit: int = 1 << 22):
