@@ -53,8 +53,11 @@ def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     Of rows that also share the id, any one stays.
     """
+
+    def named(id_column: Column) -> Column:
+        return F.coalesce(id_column.cast("string"), F.lit(""))
+
     kept = exact_copies(docs, id_col, text_col).where("kept")
-    kept = kept.select(F.col(id_col).alias("_kept_id"), F.col("text_sha256").alias("_kept_sha")).distinct()
-    rows = docs.withColumn("_sha", F.sha2(normalized(F.col(text_col)), 256))
-    same = (F.col("_sha") == F.col("_kept_sha")) & F.col(id_col).eqNullSafe(F.col("_kept_id"))
-    return rows.join(kept, same, "left_semi").dropDuplicates(["_sha"]).drop("_sha")
+    kept = kept.select(F.col("text_sha256").alias("_sha"), named(F.col(id_col)).alias("_id"))
+    rows = docs.withColumns({"_sha": F.sha2(normalized(F.col(text_col)), 256), "_id": named(F.col(id_col))})
+    return rows.join(kept, ["_sha", "_id"], "left_semi").dropDuplicates(["_sha", "_id"]).drop("_sha", "_id")

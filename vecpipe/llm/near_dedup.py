@@ -239,3 +239,10 @@ def shingled_members(rows: DataFrame, nodes: DataFrame, width: int) -> DataFrame
         return pa.array(found, pa.binary())
 
     return rows.join(wanted, F.col("id").eqNullSafe(F.col("first_id"))).select("node", "signature", shingles("text").alias("shingles"))
+
+
+def drop_near_copies(docs: DataFrame, width: int = 5, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents with one of each group of near copies, that with the smallest id; all
+    columns stay. Rows that share an id are one document here and stay or go together."""
+    kept = near_copies(docs, width, similarity, id_col, text_col).where("kept").select(F.col(id_col).alias("_kept_id"))
+    return docs.join(kept, F.col(id_col).eqNullSafe(F.col("_kept_id")), "left_semi")
