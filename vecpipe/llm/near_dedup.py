@@ -78,24 +78,28 @@ def least_matches(similarity: float, miss: float = MISS) -> np.ndarray:
     return np.array(found)
 
 
-def plausible(a: np.ndarray, b: np.ndarray, least: np.ndarray) -> np.ndarray:
-    """Positions of the pairs (row i of a, row i of b) that pass every batch."""
-    left, equal = np.arange(len(a)), np.zeros(len(a), np.int64)
+def plausible(one: np.ndarray, other: np.ndarray, a: np.ndarray, b: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """Which of the pairs (row a[i] of one, row b[i] of other) pass every batch."""
+    stay, equal = np.arange(len(a)), np.zeros(len(a), np.int64)
     for k, fewest in enumerate(least):
         cut = slice(k * BATCH, (k + 1) * BATCH)
-        equal = equal + (a[left, cut] == b[left, cut]).sum(axis=1)
-        stay = equal >= fewest
-        left, equal = left[stay], equal[stay]
-    return left
+        equal = equal + (one[a[stay], cut] == other[b[stay], cut]).sum(axis=1)
+        passed = equal >= fewest
+        stay, equal = stay[passed], equal[passed]
+    return stay
 
 
-def text_signatures(docs: DataFrame, width: int) -> DataFrame:
-    """Per row of (id, text): id, ``n_shingles``, a 128-bit key of the shingle set, the
-    signature (low halves of its hashes) and the band keys; the last four are NULL for
-    an empty set."""
+def set_keys(sets: list[np.ndarray]) -> list[np.ndarray]:
+    """Two 64-bit sums over each set's elements, which together tell sets apart."""
+    return [np.array([mix(s + np.uint64(c)).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64) for c in (1, 2)]
+
+
+def text_bands(docs: DataFrame, width: int) -> DataFrame:
+    """Per row of (id, text): id, ``n_shingles``, a 128-bit key of the shingle set and the
+    band keys of its signature; the last two are NULL for an empty set."""
     schema = (
         T.StructType().add("id", docs.schema["id"].dataType).add("n_shingles", "long")
-        .add("set_1", "long").add("set_2", "long").add("signature", "binary").add("bands", T.ArrayType(T.LongType()))
+        .add("set_1", "long").add("set_2", "long").add("bands", T.ArrayType(T.LongType()))
     )
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,21 +108,49 @@ def text_signatures(docs: DataFrame, width: int) -> DataFrame:
                 sets = list(shingle_sets(batch.column(1).slice(start, stop - start), width))
                 filled = np.array([len(s) > 0 for s in sets])
                 some = [s for s in sets if len(s)]
-                found = signatures(some) if some else np.zeros((0, HASHES), np.uint32)
-                keys = band_keys(found).view(np.int64)
-                at = np.where(filled, filled.cumsum() - 1, len(some))
-                sums = [[int(mix(s + np.uint64(c)).sum(dtype=np.uint64).view(np.int64)) for s in some] for c in (1, 2)]
-                stored = [row.tobytes() for row in found.astype("<u2")]
+                keys = band_keys(signatures(some)).view(np.int64) if some else np.zeros(0, np.int64)
                 bands = pa.ListArray.from_arrays(np.arange(len(some) + 1, dtype=np.int32) * BANDS, keys.ravel())
-                take = pa.array(at, mask=~filled)
+                take = pa.array(filled.cumsum() - 1, mask=~filled)
                 columns = [batch.column(0).slice(start, stop - start), pa.array([len(s) for s in sets], pa.int64())]
-                columns += [pa.array(x, pa.int64()).take(take) for x in sums]
-                columns += [pa.array(stored, pa.binary()).take(take), bands.take(take)]
+                columns += [pa.array(x).take(take) for x in set_keys(some)] + [bands.take(take)]
                 yield pa.RecordBatch.from_arrays(columns, schema.names)
 
     return docs.mapInArrow(sign, schema)
 
 
+def shingled_members(rows: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
+    """(node, signature, shingles) of the given nodes, read from the texts again.
+
+    A node's text is found by the smallest id that has it, and by its set's key where
+    several texts share the id.
+    """
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, stop in text_slices(batch.column(3), 1 << 20):
+                part = batch.slice(start, stop - start)
+                sets = list(shingle_sets(part.column(3), width))
+                keys = set_keys(sets)
+                same = (keys[0] == part.column(1).to_numpy()) & (keys[1] == part.column(2).to_numpy())
+                own = [sets[i] for i in np.flatnonzero(same)]
+                stored = signatures(own).astype("<u2") if own else []
+                columns = [part.column(0).filter(pa.array(same)), pa.array([s.tobytes() for s in stored], pa.binary())]
+                columns.append(pa.array([s.astype("<u8").tobytes() for s in own], pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, ["node", "signature", "shingles"])
+
+    wanted = nodes.select("node", "set_1", "set_2", "first_id")
+    texts = rows.join(wanted, F.col("id").eqNullSafe(F.col("first_id"))).select("node", "set_1", "set_2", "text")
+    return texts.mapInArrow(shingle, "node long, signature binary, shingles binary").dropDuplicates(["node"])
+
+
+def sets_alike(x: np.ndarray, y: np.ndarray, similarity: float) -> bool:
+    """Whether the Jaccard similarity of two sets is at least ``similarity``."""
+    if min(len(x), len(y)) < similarity * max(len(x), len(y)) - 1e-9:
+        return False
+    shared = len(np.intersect1d(x, y, assume_unique=True))
+    return shared >= similarity * (len(x) + len(y) - shared) - 1e-9
+
+
 def verified(pairs: DataFrame, members: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) of nodes whose shingle sets are at least ``similarity`` alike."""
     least = least_matches(similarity)
@@ -126,11 +158,10 @@ def verified(pairs: DataFrame, members: DataFrame, similarity: float) -> DataFra
     @F.arrow_udf(T.BooleanType())
     def alike(sign_a: pa.Array, sign_b: pa.Array, set_a: pa.Array, set_b: pa.Array) -> pa.Array:
         a, b = (np.frombuffer(b"".join(x.to_pylist()), "<u2").reshape(len(x), HASHES) for x in (sign_a, sign_b))
-        found = np.zeros(len(a), bool)
-        for i in plausible(a, b, least):
+        found, each = np.zeros(len(a), bool), np.arange(len(a))
+        for i in plausible(a, b, each, each, least):
             x, y = np.frombuffer(set_a[i].as_py(), "<u8"), np.frombuffer(set_b[i].as_py(), "<u8")
-            shared = len(np.intersect1d(x, y, assume_unique=True))
-            found[i] = shared >= similarity * (len(x) + len(y) - shared) - 1e-9
+            found[i] = sets_alike(x, y, similarity)
         return pa.array(found)
 
     a = members.select(F.col("node").alias("a"), F.col("signature").alias("sign_a"), F.col("shingles").alias("set_a"))
@@ -140,45 +171,62 @@ def verified(pairs: DataFrame, members: DataFrame, similarity: float) -> DataFra
     return pairs.join(a, "a").join(b, "b").where(possible).where(alike("sign_a", "sign_b", "set_a", "set_b")).select("a", "b")
 
 
-def pairs_across(buckets: DataFrame, similarity: float) -> DataFrame:
-    """Plausible pairs (a, b) of different components within each bucket.
+def links_across(buckets: DataFrame, members: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) that join different components within buckets of candidates.
 
-    ``buckets`` has (key, band, node, component, signature). Members are dealt to blocks
-    of about ``BLOCK``, and each pair of blocks is compared in one step, so no task holds
-    a whole bucket. A pair is reported in the first band that it shares.
+    ``buckets`` has (key, band, node, component). In each bucket, the members outside its
+    most frequent component are compared with all others. Both sides are dealt to blocks
+    of about ``BLOCK`` members and compared block by block, so no task holds a bucket. A
+    pair is compared in the first band that it shares, and not once its components are
+    joined within the block.
     """
     least = least_matches(similarity)
     sizes = buckets.groupBy("key").agg(
-        F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")
-    ).where("low < high").select("key", F.ceil(F.col("n") / BLOCK).alias("blocks"))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    blocks = buckets.join(sizes, "key").groupBy("key", "band", "blocks", block.alias("block")).agg(
-        F.collect_list(F.struct("node", "component", "signature")).alias("members")
+        F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"), F.mode("component").alias("main")
+    ).where("low < high").select("key", "main", F.ceil(F.col("n") / BLOCK).alias("blocks"))
+    rows = buckets.join(sizes, "key").join(members, "node")
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks"))).withColumn("apart", F.col("component") != F.col("main"))
+    member = F.struct("node", "component", "apart", "signature", "shingles")
+    blocks = rows.groupBy("key", "band", "blocks", "block").agg(
+        F.collect_list(member).alias("all"), F.collect_list(F.when(F.col("apart"), member)).alias("some")
     )
-    left = blocks.withColumn("other", F.explode(F.sequence("block", F.col("blocks") - 1)))
-    right = blocks.select("key", F.col("block").alias("other"), F.col("members").alias("others"))
-    pairs = left.join(right, ["key", "other"]).select("band", "members", "others")
+    some = blocks.where(F.size("some") > 0).select("key", "band", "some", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
+    pairs = some.join(blocks.select("key", "block", "all"), ["key", "block"]).select("band", "some", "all")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def parts(members: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            signature = np.frombuffer(b"".join(m["signature"] for m in members), "<u2").reshape(len(members), HASHES)
-            return np.array([m["node"] for m in members]), np.array([m["component"] for m in members]), signature
+        def parts(block: list[dict]) -> tuple:
+            signature = np.frombuffer(b"".join(m["signature"] for m in block), "<u2").reshape(len(block), HASHES)
+            node, component, apart = (np.array([m[name] for m in block]) for name in ("node", "component", "apart"))
+            return node, component, apart, signature, [np.frombuffer(m["shingles"], "<u8") for m in block]
 
         for batch in batches:
             for i in range(batch.num_rows):
                 band = batch.column(0)[i].as_py()
-                node, component, signature = parts(batch.column(1)[i].as_py())
-                nodes, components, others = parts(batch.column(2)[i].as_py())
-                x, y = np.nonzero((component[:, None] != components[None]) & (node[:, None] != nodes[None]))
-                for start in range(0, len(x), 1 << 14):
-                    a, b = x[start : start + (1 << 14)], y[start : start + (1 << 14)]
-                    stay = plausible(signature[a], others[b], least)
-                    a, b = a[stay], b[stay]
-                    same = (signature[a] == others[b])[:, : band * ROWS].reshape(len(a), band, ROWS).all(axis=2).any(axis=1)
-                    a, b = node[a[~same]], nodes[b[~same]]
-                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
-
-    return pairs.mapInArrow(compare, "a long, b long").distinct()
+                node, component, _, signature, sets = parts(batch.column(1)[i].as_py())
+                nodes, components, apart, signatures_, others = parts(batch.column(2)[i].as_py())
+                # Two members that are both apart meet twice; the smaller asks.
+                asks = (component[:, None] != components[None]) & (~apart[None] | (node[:, None] < nodes[None]))
+                a, b = np.nonzero(asks)
+                stay = plausible(signature, signatures_, a, b, least)
+                a, b = a[stay], b[stay]
+                same = (signature[a, : band * ROWS] == signatures_[b, : band * ROWS]).reshape(len(a), band, ROWS)
+                first = ~same.all(axis=2).any(axis=1)
+                joined, found = {}, []
+
+                def top(c: int, joined: dict = joined) -> int:
+                    while c in joined:
+                        c = joined[c]
+                    return c
+
+                for x, y in zip(a[first], b[first], strict=True):
+                    one, other = top(component[x]), top(components[y])
+                    if one != other and sets_alike(sets[x], others[y], similarity):
+                        joined[one] = other
+                        found.append((node[x], nodes[y]))
+                links = np.array(found, np.int64).reshape(-1, 2)
+                yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
+
+    return pairs.mapInArrow(compare, "a long, b long")
 
 
 def near_copies(
@@ -198,24 +246,22 @@ def near_copies(
     with one id and text share their result.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    signed = text_signatures(rows, width).checkpoint()
-    nodes = signed.where("n_shingles > 0").groupBy("set_1", "set_2").agg(
-        F.min("id").alias("first_id"), F.first("signature").alias("signature"), F.first("bands").alias("bands")
-    ).withColumn("node", F.monotonically_increasing_id()).checkpoint()
+    signed = text_bands(rows, width).checkpoint()
+    nodes = signed.where("n_shingles > 0").groupBy("set_1", "set_2").agg(F.min("id").alias("first_id"), F.first("bands").alias("bands"))
+    nodes = nodes.withColumn("node", F.monotonically_increasing_id()).checkpoint()
 
     banded = nodes.select("node", F.posexplode("bands").alias("band", "key"))
     shared = banded.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
     banded = banded.join(shared, "key").select("key", "band", "node", "hub").checkpoint()
 
-    members = shingled_members(rows, nodes.join(banded.select("node").distinct(), "node", "left_semi"), width).checkpoint()
+    members = nodes.join(banded.select("node").distinct(), "node", "left_semi")
+    members = shingled_members(rows, members, width).checkpoint()
     stars = banded.where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
     links = verified(stars, members, similarity).checkpoint()
     groups = connected_components(links)
 
-    buckets = banded.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    buckets = buckets.join(members.select("node", "signature"), "node").select("key", "band", "node", "component", "signature")
-    more = verified(pairs_across(buckets, similarity), members, similarity)
-    groups = connected_components(links.union(more))
+    buckets = banded.join(groups, "node", "left").select("key", "band", "node", F.coalesce("component", "node").alias("component"))
+    groups = connected_components(links.union(links_across(buckets, members, similarity)))
 
     nodes = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     firsts = nodes.groupBy("component").agg(F.min("first_id").alias("component_id"))
@@ -227,20 +273,6 @@ def near_copies(
     )
 
 
-def shingled_members(rows: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
-    """(node, signature, shingles) of the given nodes, their sets read from the texts again."""
-    wanted = nodes.select(F.col("first_id"), F.col("set_1").alias("want_1"), F.col("set_2").alias("want_2"), "node", "signature")
-
-    @F.arrow_udf(T.BinaryType())
-    def shingles(texts: pa.Array) -> pa.Array:
-        found = []
-        for start, stop in text_slices(texts, 1 << 20):
-            found += [s.astype("<u8").tobytes() for s in shingle_sets(texts.slice(start, stop - start), width)]
-        return pa.array(found, pa.binary())
-
-    return rows.join(wanted, F.col("id").eqNullSafe(F.col("first_id"))).select("node", "signature", shingles("text").alias("shingles"))
-
-
 def drop_near_copies(docs: DataFrame, width: int = 5, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents with one of each group of near copies, that with the smallest id; all
     columns stay. Rows that share an id are one document here and stay or go together."""
