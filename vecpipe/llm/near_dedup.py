@@ -187,11 +187,14 @@ def links_across(buckets: DataFrame, members: DataFrame, similarity: float) -> D
     rows = buckets.join(sizes, "key").join(members, "node")
     rows = rows.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks"))).withColumn("apart", F.col("component") != F.col("main"))
     member = F.struct("node", "component", "apart", "signature", "shingles")
-    blocks = rows.groupBy("key", "band", "blocks", "block").agg(
-        F.collect_list(member).alias("all"), F.collect_list(F.when(F.col("apart"), member)).alias("some")
+    # Both sides are shuffled once, by bucket and block of the members asked.
+    asked = rows.groupBy("key", "block").agg(F.collect_list(member).alias("all"))
+    every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    asking = rows.where("apart").select("key", "band", member.alias("member"), F.col("block").alias("own_block"), every_block.alias("block"))
+    asking = asking.repartition("key", "block").groupBy("key", "block", "own_block").agg(
+        F.first("band").alias("band"), F.collect_list("member").alias("some")
     )
-    some = blocks.where(F.size("some") > 0).select("key", "band", "some", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
-    pairs = some.join(blocks.select("key", "block", "all"), ["key", "block"]).select("band", "some", "all")
+    pairs = asking.join(asked, ["key", "block"]).select("band", "some", "all")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def parts(block: list[dict]) -> tuple:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import base64
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -28,8 +28,10 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def encoder(ranks: dict[bytes, int]) -> tiktoken.Encoding:
-    return tiktoken.Encoding("ranks", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={})
+def encoder(ranks: dict[bytes, int]) -> Callable[[str], np.ndarray]:
+    """Function from a text to its token ids; no text counts as a special token."""
+    encoding = tiktoken.Encoding("ranks", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={})
+    return lambda text: encoding.encode_to_numpy(text, disallowed_special=())
 
 
 class Piece(NamedTuple):
@@ -119,7 +121,7 @@ def packed(
     )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, windows = encoder(ranks), Windows(length)
+        encode, windows = encoder(ranks), Windows(length)
         sequence, rows, arrow_id = TaskContext.get().partitionId() << 40, [], None
 
         def close(window: list[Piece]) -> None:
@@ -141,8 +143,7 @@ def packed(
             for first, stop in text_slices(batch.column(1)):
                 part = batch.slice(first, stop - first)
                 for doc, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
-                    ids = encoding.encode_to_numpy(text or "", disallowed_special=())
-                    ids = np.append(ids, end_id).astype("<u4")
+                    ids = np.append(encode(text or ""), np.uint32(end_id)).astype("<u4", copy=False)
                     for start in range(0, len(ids), length):
                         full = windows.add(Piece(doc, start, ids[start : start + length], len(ids)))
                         if full:

@@ -81,8 +81,8 @@ class TokenTree:
 
 
 def counter(ranks: dict[bytes, int]) -> Callable[[str], int]:
-    encoding = encoder(ranks)
-    return lambda text: len(encoding.encode_to_numpy(text, disallowed_special=()))
+    encode = encoder(ranks)
+    return lambda text: len(encode(text))
 
 
 def token_trees(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text") -> DataFrame:
