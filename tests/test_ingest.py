@@ -4,11 +4,13 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from brute_force import cosine_features, indicators
 from conftest import duck
 from vecpipe.functions.signs import sign_vector
 from vecpipe.plans import ingest
+from vecpipe.plans.selection import refit_from_store
 from vecpipe.sources.csv_lines import classified_lines
 from vecpipe.sources.delivered_files import read_delivered_files
 
@@ -163,3 +165,22 @@ def test_command_line_job(spark, scratch):
     result = main(["classify", "--train", train, "--test", test, "--work-dir", f"{scratch}/work"])
     assert result["n_rows"] == 100
     assert result["error_percent"] < 20
+
+
+def test_one_file_is_read_in_several_splits(spark, scratch):
+    lines = [f"{k}," * (k % 9) for k in range(5000)]
+    with open(f"{scratch}/train-large.csv", "w", newline="") as f:
+        f.write("\r\n".join(lines) + "\n")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")
+    try:
+        found = read_delivered_files(spark, f"{scratch}/train-large.csv")
+        assert spark.read.text(scratch).select(F.spark_partition_id()).distinct().count() > 5
+        rows = {r.line_no: r.line for r in found.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert [rows[k].rstrip("\r") for k in sorted(rows)] == lines and min(rows) == 1
+
+
+def test_empty_monthly_store_has_no_refits(spark, scratch):
+    assert refit_from_store(spark, scratch).count() == 0

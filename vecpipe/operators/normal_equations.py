@@ -29,10 +29,6 @@ PACKED_SCHEMA = "grp bigint, m tinyint, i int, vals array<double>"
 # Matrix codes of the packed rows: 0 is A^T A, 1 is A^T B, 2 is the row count.
 MATRIX_NAMES = ("ata", "atb", "n")
 
-# Widest feature vector accepted by the fit: p^2 doubles of A^T A are held by
-# every task and once on the Spark driver.
-MAX_FEATURE_WIDTH = 8192
-
 
 def packed_batch(keys: list[tuple[int, int, int]], rows: list[np.ndarray]) -> pa.RecordBatch:
     lengths = np.fromiter((len(r) for r in rows), dtype=np.int64, count=len(rows))
@@ -140,8 +136,6 @@ def normal_equation_rows(
                 keys = np.unique(g)
                 parts = [(k, a[g == k], b[g == k]) if len(keys) > 1 else (k, a, b) for k in keys]
             for key, ak, bk in parts:
-                if ak.shape[1] > MAX_FEATURE_WIDTH:
-                    raise ValueError(f"feature width {ak.shape[1]} exceeds {MAX_FEATURE_WIDTH}")
                 acc = groups.get(int(key))
                 if acc is None:
                     acc = groups[int(key)] = [np.zeros((ak.shape[1], ak.shape[1])),
@@ -233,12 +227,3 @@ def _dense_from_packed(table: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarra
                 n = int(round(vals[r][0]))
         out[int(key)] = (ata, atb, n)
     return out
-
-
-def full_matrix_cells(cells: DataFrame, matrix: str = "ata") -> DataFrame:
-    """Both triangles of a symmetric matrix from its upper-triangle cells."""
-    upper = cells.filter(F.col("matrix") == matrix).select("grp", "i", "j", "value")
-    lower = upper.filter(F.col("i") < F.col("j")).select(
-        "grp", F.col("j").alias("i"), F.col("i").alias("j"), "value"
-    )
-    return upper.unionByName(lower)

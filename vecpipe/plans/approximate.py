@@ -12,6 +12,7 @@ from vecpipe.functions.vectors import label_indicators
 from vecpipe.operators.evaluation import error_summary
 from vecpipe.operators.least_squares import weights_frame
 from vecpipe.operators.normal_equations import PACKED_SCHEMA, packed_batch, sum_packed_rows
+from vecpipe.operators.solve import SingularNormalMatrixError
 from vecpipe.plans.standard import STANDARD_RECIPE, clean_split, fit_standard, predictions
 
 QUANTILES = (0.01, 0.5, 0.99)
@@ -122,6 +123,8 @@ def sketched_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
     table = sketch_rows(train, recipe).toArrow()
     p = recipe.feature_width
     vals = as_array(table.column("vals"))
-    sketch = vals.flatten().to_numpy(zero_copy_only=False).reshape(len(vals), -1) if len(vals) else np.zeros((0, p))
+    if not len(vals):
+        raise SingularNormalMatrixError("sketched least squares: no training rows")
+    sketch = vals.flatten().to_numpy(zero_copy_only=False).reshape(len(vals), -1)
     w, *_ = np.linalg.lstsq(sketch[:, :p], sketch[:, p:], rcond=None)
     return weights_frame(spark, w)

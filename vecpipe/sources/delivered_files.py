@@ -1,24 +1,30 @@
-"""Reading delivered CSV text files into numbered lines.
+"""Reading delivered text files into numbered lines.
 
-Each file becomes one row (``wholetext``), is split into lines, and each line
-keeps its 1-based number within the file, which identifies it across
-redeliveries. A delivered file is bounded in size by the delivery process;
-files are spread over tasks by Spark's file splitting.
+Spark reads large files in splits. A line's number is its place within its split plus
+the lines of the file's earlier splits, so a file of any size is spread over tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
 def read_delivered_files(spark: SparkSession, paths) -> DataFrame:
-    """``(file_name, line_no, line)`` for every line of the given files or folders."""
+    """``(file_name, line_no, line)`` for every line of the given files or folders.
+
+    Lines end with a line feed; a carriage return before it stays in the line. The files
+    are read twice, first to count the lines of each split.
+    """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    files = spark.read.text(paths, wholetext=True).select(
-        F.input_file_name().alias("file_name"), F.col("value").alias("text")
+    lines = spark.read.text(paths, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("at"),
+        F.col("value").alias("line"),
     )
-    body = F.regexp_replace("text", r"\n\z", "")
-    return files.select(
-        "file_name", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")
-    ).select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    earlier = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = lines.groupBy("file_name", "split").agg(F.count("*").alias("n"), F.min("at").alias("first"))
+    splits = splits.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).drop("n")
+    number = F.col("before") + F.col("at") - F.col("first") + 1
+    return lines.join(splits, ["file_name", "split"]).select("file_name", number.cast("int").alias("line_no"), "line")

@@ -59,5 +59,7 @@ def read_or_none(spark: SparkSession, path: str, schema: str | None = None) -> D
     try:
         reader = spark.read.schema(schema) if schema else spark.read
         return reader.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":  # anything but a folder without files
+            raise
         return None
