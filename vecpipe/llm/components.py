@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+LINKS_PER_TASK = 100_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b); component is its smallest node.
@@ -20,11 +22,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
         links = both.where("a < b").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        links = links.union(least.where("low < a").select("a", F.col("low"))).distinct()
+        links = links.union(least.where("low < a").select("a", F.col("low")))
         least = links.groupBy("a").agg(F.min("b").alias("low"))
         below = links.join(least, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         links = below.union(least.select("a", F.col("low"))).distinct().checkpoint()
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        # A small graph needs few tasks, whatever the session's partitions.
+        links = links.coalesce(now[0] // LINKS_PER_TASK + 1)
         if now == state:
             break
         state = now

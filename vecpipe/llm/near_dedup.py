@@ -44,9 +44,14 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
         yield np.unique(mix(total))
 
 
+def halves(shingles: np.ndarray) -> np.ndarray:
+    """High halves of 64-bit hashes, in the same order."""
+    return (shingles >> np.uint64(32)).astype("<u4")
+
+
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
-    """MinHash signatures (rows of ``HASHES`` 32-bit integers) of non-empty sets."""
-    values = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
+    """MinHash signatures (rows of ``HASHES`` 32-bit integers) of non-empty sets of halves."""
+    values = np.concatenate(sets)
     starts = np.cumsum([0, *map(len, sets[:-1])])
     codes = mix(np.arange(1, 2 * HASHES + 1, dtype=np.uint64) * np.uint64(0xE7037ED1A0B428DB)).astype(np.uint32)
     found = np.empty((HASHES, len(sets)), np.uint32)
@@ -108,7 +113,7 @@ def text_bands(docs: DataFrame, width: int) -> DataFrame:
                 sets = list(shingle_sets(batch.column(1).slice(start, stop - start), width))
                 filled = np.array([len(s) > 0 for s in sets])
                 some = [s for s in sets if len(s)]
-                keys = band_keys(signatures(some)).view(np.int64) if some else np.zeros(0, np.int64)
+                keys = band_keys(signatures(list(map(halves, some)))).view(np.int64) if some else np.zeros(0, np.int64)
                 bands = pa.ListArray.from_arrays(np.arange(len(some) + 1, dtype=np.int32) * BANDS, keys.ravel())
                 take = pa.array(filled.cumsum() - 1, mask=~filled)
                 columns = [batch.column(0).slice(start, stop - start), pa.array([len(s) for s in sets], pa.int64())]
@@ -119,7 +124,7 @@ def text_bands(docs: DataFrame, width: int) -> DataFrame:
 
 
 def shingled_members(rows: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
-    """(node, signature, shingles) of the given nodes, read from the texts again.
+    """(node, signature, shingles, halves) of the given nodes, read from the texts again.
 
     A node's text is found by the smallest id that has it, and by its set's key where
     several texts share the id.
@@ -133,14 +138,15 @@ def shingled_members(rows: DataFrame, nodes: DataFrame, width: int) -> DataFrame
                 keys = set_keys(sets)
                 same = (keys[0] == part.column(1).to_numpy()) & (keys[1] == part.column(2).to_numpy())
                 own = [sets[i] for i in np.flatnonzero(same)]
-                stored = signatures(own).astype("<u2") if own else []
+                stored = signatures(list(map(halves, own))).astype("<u2") if own else []
                 columns = [part.column(0).filter(pa.array(same)), pa.array([s.tobytes() for s in stored], pa.binary())]
                 columns.append(pa.array([s.astype("<u8").tobytes() for s in own], pa.binary()))
-                yield pa.RecordBatch.from_arrays(columns, ["node", "signature", "shingles"])
+                columns.append(pa.array([np.unique(halves(s)).tobytes() for s in own], pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, ["node", "signature", "shingles", "halves"])
 
     wanted = nodes.select("node", "set_1", "set_2", "first_id")
     texts = rows.join(wanted, F.col("id").eqNullSafe(F.col("first_id"))).select("node", "set_1", "set_2", "text")
-    return texts.mapInArrow(shingle, "node long, signature binary, shingles binary").dropDuplicates(["node"])
+    return texts.mapInArrow(shingle, "node long, signature binary, shingles binary, halves binary").dropDuplicates(["node"])
 
 
 def sets_alike(x: np.ndarray, y: np.ndarray, similarity: float) -> bool:
@@ -178,15 +184,16 @@ def links_across(buckets: DataFrame, members: DataFrame, similarity: float) -> D
     most frequent component are compared with all others. Both sides are dealt to blocks
     of about ``BLOCK`` members and compared block by block, so no task holds a bucket. A
     pair is compared in the first band that it shares, and not once its components are
-    joined within the block.
+    joined within the block. Blocks carry the halves of the shingles' hashes, from which
+    signatures follow too; the links found are then confirmed on the full sets.
     """
     least = least_matches(similarity)
     sizes = buckets.groupBy("key").agg(
         F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"), F.mode("component").alias("main")
     ).where("low < high").select("key", "main", F.ceil(F.col("n") / BLOCK).alias("blocks"))
-    rows = buckets.join(sizes, "key").join(members, "node")
+    rows = buckets.join(sizes, "key").join(members.select("node", "halves"), "node")
     rows = rows.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks"))).withColumn("apart", F.col("component") != F.col("main"))
-    member = F.struct("node", "component", "apart", "signature", "shingles")
+    member = F.struct("node", "component", "apart", "halves")
     # Both sides are shuffled once, by bucket and block of the members asked.
     asked = rows.groupBy("key", "block").agg(F.collect_list(member).alias("all"))
     every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
@@ -198,9 +205,9 @@ def links_across(buckets: DataFrame, members: DataFrame, similarity: float) -> D
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def parts(block: list[dict]) -> tuple:
-            signature = np.frombuffer(b"".join(m["signature"] for m in block), "<u2").reshape(len(block), HASHES)
             node, component, apart = (np.array([m[name] for m in block]) for name in ("node", "component", "apart"))
-            return node, component, apart, signature, [np.frombuffer(m["shingles"], "<u8") for m in block]
+            sets = [np.frombuffer(m["halves"], "<u4") for m in block]
+            return node, component, apart, signatures(sets), sets
 
         for batch in batches:
             for i in range(batch.num_rows):
@@ -229,7 +236,7 @@ def links_across(buckets: DataFrame, members: DataFrame, similarity: float) -> D
                 links = np.array(found, np.int64).reshape(-1, 2)
                 yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
 
-    return pairs.mapInArrow(compare, "a long, b long")
+    return verified(pairs.mapInArrow(compare, "a long, b long").distinct(), members, similarity)
 
 
 def near_copies(
@@ -261,10 +268,12 @@ def near_copies(
     members = shingled_members(rows, members, width).checkpoint()
     stars = banded.where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
     links = verified(stars, members, similarity).checkpoint()
-    groups = connected_components(links)
+    groups = connected_components(links).checkpoint()
 
     buckets = banded.join(groups, "node", "left").select("key", "band", "node", F.coalesce("component", "node").alias("component"))
-    groups = connected_components(links.union(links_across(buckets, members, similarity)))
+    groups = connected_components(
+        groups.toDF("a", "b").union(links_across(buckets, members, similarity))
+    )
 
     nodes = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     firsts = nodes.groupBy("component").agg(F.min("first_id").alias("component_id"))
