@@ -72,7 +72,7 @@ def scratch() -> str:
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB connection with every table of ``data_dir`` as a view under its name."""
     con = duckdb.connect()
-    for name in ("scan_examples", "scan_lines", "stored_models", "model_weights"):
+    for name in ("scan_examples", "scan_lines", "bulk_lines", "stored_models", "model_weights"):
         path = os.path.join(data_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{path}'")

@@ -46,9 +46,9 @@ def parse(line: str):
     return None, n, label, feats
 
 
-def expected(data_dir):
+def expected(data_dir, table="scan_lines"):
     lines = duck(data_dir).execute(
-        "SELECT DISTINCT ON (file_name, line_no) file_name, line_no, line FROM scan_lines"
+        f"SELECT DISTINCT ON (file_name, line_no) file_name, line_no, line FROM {table}"
     ).df()
     return {(r.file_name, r.line_no): parse(r.line) for r in lines.itertuples()}
 
@@ -122,8 +122,16 @@ def test_ingest_is_idempotent(spark, odd, scratch):
     assert first + quarantined == len(expected(odd))
 
 
+def test_known_lines_are_dropped_before_the_parse(spark, odd, scratch, monkeypatch):
+    seen = []
+    monkeypatch.setattr(ingest, "classified_lines", lambda lines: seen.append(lines.count()) or classified_lines(lines))
+    ingest.csv_ingest_examples(spark, odd, scratch)
+    ingest.csv_ingest_examples(spark, odd, scratch)
+    assert seen[0] > 0 and seen[1] == 0
+
+
 def test_whole_job_at_sf01(spark, sf01):
-    want = expected(sf01)
+    want = expected(sf01) | expected(sf01, "bulk_lines")
     accepted = [(k, v) for k, v in want.items() if v[0] is None]
     train = [(v[2], v[3]) for k, v in accepted if "/train-" in k[0]]
     test = [(v[2], v[3]) for k, v in accepted if "/train-" not in k[0]]
@@ -138,10 +146,10 @@ def test_whole_job_at_sf01(spark, sf01):
 
 def test_read_delivered_files(spark, scratch):
     path = f"{scratch}/train-x.csv"
-    with open(path, "w") as f:
-        f.write("1,2,3\r\n\n4,5,6\n")
+    with open(path, "w", newline="", encoding="utf-8") as f:
+        f.write("\ufeff1,2,3\r\n\n4,5,6 \r7,8\n")
     rows = read_delivered_files(spark, path).orderBy("line_no").collect()
-    assert [(r.line_no, r.line) for r in rows] == [(1, "1,2,3\r"), (2, ""), (3, "4,5,6")]
+    assert [(r.line_no, r.line) for r in rows] == [(1, "1,2,3"), (2, ""), (3, "4,5,6 "), (4, "7,8")]
 
 
 def test_command_line_job(spark, scratch):
@@ -179,7 +187,7 @@ def test_one_file_is_read_in_several_splits(spark, scratch):
         rows = {r.line_no: r.line for r in found.collect()}
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
-    assert [rows[k].rstrip("\r") for k in sorted(rows)] == lines and min(rows) == 1
+    assert [rows[k] for k in sorted(rows)] == lines and min(rows) == 1
 
 
 def test_empty_monthly_store_has_no_refits(spark, scratch):

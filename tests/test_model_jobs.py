@@ -3,9 +3,11 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from brute_force import BruteForce, cosine_features, indicators
-from vecpipe.plans import approximate, diagnostics, pipelines, random_fft, selection
+from vecpipe.operators.normal_equations import normal_equation_rows
+from vecpipe.plans import approximate, diagnostics, pipelines, random_fft, selection, vector_ops
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +48,48 @@ def test_normal_equation_sums(spark, sf001, ref):
     assert np.allclose(c, ref.atb, rtol=1e-9, atol=1e-6)
 
 
+def test_gram_matrix(spark, sf001, ref):
+    pdf = random_fft.gram_matrix(spark, sf001).toPandas()
+    assert len(pdf) == 512 * 512
+    m = np.zeros((512, 512))
+    m[pdf.i, pdf.j] = pdf.value
+    scale = np.sqrt(np.outer(np.diag(ref.ata), np.diag(ref.ata)))
+    assert (np.abs(m - ref.ata) <= 1e-9 * scale + 1e-9).all()
+
+
+def test_cross_product(spark, sf001, ref):
+    pdf = random_fft.cross_product(spark, sf001).toPandas()
+    assert len(pdf) == 512 * 10
+    m = np.zeros((512, 10))
+    m[pdf.i, pdf.j] = pdf.value
+    assert np.allclose(m, ref.atb, rtol=1e-9, atol=1e-6)
+
+
+def test_cross_product_leaves_out_the_gram_matrix(spark):
+    rows = spark.createDataFrame([([1.0, 2.0], [3.0]), ([4.0, 5.0], [6.0])], "a array<double>, b array<double>")
+    found = normal_equation_rows(rows, "a", "b", gram=False).collect()
+    assert {(r.m, r.i, tuple(r.vals)) for r in found} == {(1, 0, (27.0,)), (1, 1, (36.0,)), (2, 0, (2.0,))}
+
+
+def test_scores_classes_and_error_of_given_weights(spark, sf001, ref):
+    w = np.array([[((7 * i + 3 * j) % 11 - 5) / 8 for j in range(10)] for i in range(784)])
+    want = ref.x @ w
+    got = by_id(vector_ops.linear_scores_job(spark, sf001))
+    assert list(got.index) == list(ref.df.example_id)
+    assert np.allclose(np.stack(got.scores.values), want, rtol=1e-9, atol=1e-6)
+
+    labeled = ~np.isnan(ref.label) & ref.rows(["train", "test"])
+    predicted = want[labeled].argmax(axis=1) + 1
+    wrong = predicted != ref.label[labeled]
+    got = by_id(vector_ops.argmax_classify_job(spark, sf001))
+    assert list(got.index) == list(ref.df.example_id[labeled])
+    assert (got.prediction == predicted).all() and (got.wrong.astype(bool) == wrong).all()
+
+    row = vector_ops.error_percent_job(spark, sf001).first()
+    assert (row.n_rows, row.n_wrong) == (labeled.sum(), wrong.sum())
+    assert row.error_percent == pytest.approx(100 * wrong.mean())
+
+
 def test_random_fft_fit(spark, sf001, ref):
     w = weights_matrix(random_fft.random_fft_fit(spark, sf001).toPandas())
     assert (np.abs(w - ref.w) <= 1e-6 * np.abs(ref.w).max(axis=0)).all()
@@ -292,6 +336,27 @@ def test_jobs_read_a_registered_validated_table(spark, sf001, scratch):
         unregister_validated_examples(spark, sf001)
 
 
+def test_validated_table_is_refused_once_examples_arrive(spark, odd, scratch):
+    from vecpipe.plans.standard import clean_split, register_validated_examples, unregister_validated_examples
+    from vecpipe.sources.examples import write_validated_examples
+    from vecpipe.sources.tables import read_table
+
+    rows = read_table(spark, odd, "scan_examples")
+    rows.write.parquet(f"{scratch}/scan_examples.parquet")
+    write_validated_examples(rows, f"{scratch}/validated")
+    register_validated_examples(spark, scratch, f"{scratch}/validated")
+    try:
+        assert clean_split(spark, scratch, "train").count() > 0
+        more = rows.limit(1).withColumn("example_id", F.lit(-1).cast("bigint"))  # made up for the test
+        more.write.mode("append").parquet(f"{scratch}/scan_examples.parquet")
+        with pytest.raises(ValueError, match="changed"):
+            clean_split(spark, scratch, "train")
+        with pytest.raises(ValueError, match="lacks"):
+            register_validated_examples(spark, scratch, f"{scratch}/validated")
+    finally:
+        unregister_validated_examples(spark, scratch)
+
+
 def test_monthly_store_replaces_a_rerun_month_only(spark, sf001, scratch):
     import glob
 

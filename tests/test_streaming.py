@@ -134,3 +134,37 @@ def test_replayed_batch_is_written_once(spark, scratch):
     run_until_caught_up(file_stream(spark, landing, schema), ckpt, lambda b, i: write_batch(b, sink, i))
     rows = read_batches(spark, sink, "k bigint").toPandas()
     assert sorted(rows.k) == list(range(10)) and set(rows.batch) == {0}
+
+
+def test_running_sums_open_one_version_a_batch(spark, scratch, monkeypatch):
+    landing, work = f"{scratch}/landing", f"{scratch}/work"
+    opened = []
+    read = stream_examples.read_version
+
+    def watched(spark, table_dir, schema, batch=None):
+        rows, version = read(spark, table_dir, schema, batch)
+        opened.append((batch, [f.rsplit("/", 3)[-3] for f in rows.inputFiles()]))
+        return rows, version
+
+    monkeypatch.setattr(stream_examples, "read_version", watched)
+    for k in range(6):
+        schema = land(spark, [example(10 * k + i, value=2.0) for i in range(3)] + [example(0)], landing)
+    stream_examples.normal_equations_stream(spark, landing, work, schema, max_files_per_trigger=1)
+    land(spark, [example(1), example(100)], landing)
+    stream_examples.normal_equations_stream(spark, landing, work, schema, max_files_per_trigger=1)
+    assert len(opened) >= 7
+    assert all(set(folders) <= {f"batch={batch}"} for batch, folders in opened)
+    sums = stream_examples.current_sums(spark, work)
+    assert sums.select("n_rows").distinct().collect()[0].n_rows == 19
+
+
+def test_tables_of_batches_are_marked_whatever_the_session_says(spark, scratch):
+    from vecpipe.streaming.common import read_batches, write_batch
+
+    setting = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    spark.conf.set(setting, "false")
+    try:
+        write_batch(spark.range(3), f"{scratch}/table", 0)
+    finally:
+        spark.conf.unset(setting)
+    assert read_batches(spark, f"{scratch}/table", "id bigint").count() == 3

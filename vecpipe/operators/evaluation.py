@@ -42,7 +42,8 @@ def model_error_counts(
     """``(model_key, n_rows, n_wrong)`` of several linear models in one pass over the examples.
 
     ``base`` is a NumPy kernel shared by all models (for example sign flip and
-    FFT), computed once per batch; ``models`` maps a key to ``(post, W)`` where
+    FFT), computed once per batch (without ``row_group`` it may return anything that
+    ``post`` understands); ``models`` maps a key to ``(post, W)`` where
     ``post`` finishes the features (for example a rectifier) and ``W`` is the
     weight matrix, or None for a model that could not be fitted (its rows are
     counted, its errors are NULL). Without ``row_group`` every row is scored by
@@ -68,8 +69,7 @@ def model_error_counts(
             y = base(x)
             for k in keys:
                 post, w = models[k]
-                rows = slice(None) if group is None else group == k
-                yk, lk = y[rows], label[rows]
+                yk, lk = (y, label) if group is None else (y[group == k], label[group == k])
                 totals[k][0] += len(lk)
                 if w is None or len(lk) == 0:
                     continue

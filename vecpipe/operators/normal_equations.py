@@ -46,10 +46,11 @@ def packed_batch(keys: list[tuple[int, int, int]], rows: list[np.ndarray]) -> pa
 def _pack(groups: dict) -> pa.RecordBatch:
     keys, rows = [], []
     for g, (ata, atb, n) in groups.items():
-        p = ata.shape[0]
-        for i in range(p):
-            keys.append((g, 0, i))
-            rows.append(ata[i, i:])
+        p = atb.shape[0]
+        if ata is not None:
+            for i in range(p):
+                keys.append((g, 0, i))
+                rows.append(ata[i, i:])
         for i in range(p):
             keys.append((g, 1, i))
             rows.append(atb[i])
@@ -107,6 +108,7 @@ def normal_equation_rows(
     featurizer=None,
     input_width: int | None = None,
     group: str | None = None,
+    gram: bool = True,
 ) -> DataFrame:
     """Summed statistics as packed rows ``(grp, m, i, vals)`` (see the module doc).
 
@@ -115,7 +117,9 @@ def normal_equation_rows(
     column, B. ``group`` (a bigint column) splits the statistics; without it all
     rows form group 0. A featurizer may instead return an iterator of matrices,
     one per variant of the features, consumed one at a time: every row then
-    feeds every variant, and the variant index is the group. Row order and partitioning change only rounding.
+    feeds every variant, and the variant index is the group. Without ``gram``, A^T A is
+    neither computed nor shuffled, which leaves p + 1 rows of K values per task. Row order
+    and partitioning change only rounding.
     """
     cols = [F.col(features).alias("a"), F.col(target).alias("b")]
     cols.append((F.col(group) if group else F.lit(0)).cast("bigint").alias("g"))
@@ -138,11 +142,12 @@ def normal_equation_rows(
             for key, ak, bk in parts:
                 acc = groups.get(int(key))
                 if acc is None:
-                    acc = groups[int(key)] = [np.zeros((ak.shape[1], ak.shape[1])),
+                    acc = groups[int(key)] = [np.zeros((ak.shape[1], ak.shape[1])) if gram else None,
                                               np.zeros((ak.shape[1], bk.shape[1])), 0]
-                if acc[0].shape[0] != ak.shape[1] or acc[1].shape[1] != bk.shape[1]:
+                if acc[1].shape != (ak.shape[1], bk.shape[1]):
                     raise ValueError("normal_equations: rows of different widths in one table")
-                acc[0] += ak.T @ ak
+                if gram:
+                    acc[0] += ak.T @ ak
                 acc[1] += ak.T @ bk
                 acc[2] += ak.shape[0]
         if groups:

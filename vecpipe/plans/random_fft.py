@@ -72,8 +72,12 @@ def gram_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """A^T B of featurized clean train rows and their label indicators, ``(i, j, value)``."""
-    cells, _ = train_statistics_cells(spark, data_dir)
-    return cells.filter(F.col("matrix") == "atb").select("i", "j", "value")
+    recipe = STANDARD_RECIPE
+    train = clean_split(spark, data_dir, "train").select(
+        "features", label_indicators("label", recipe.num_classes).alias("target")
+    )
+    rows = normal_equation_rows(train, "features", "target", recipe.featurizer(), recipe.width, gram=False)
+    return cells_of(rows.filter(F.col("m") == 1)).select("i", "j", "value")
 
 
 def normal_equation_sums(spark: SparkSession, data_dir: str) -> DataFrame:

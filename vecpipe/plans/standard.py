@@ -13,7 +13,8 @@ from vecpipe.functions.featurize import RandomFFTRecipe
 from vecpipe.operators.evaluation import with_predictions
 from vecpipe.operators.least_squares import LinearModel, fit_recipe
 from vecpipe.sources.examples import clean_examples, read_clean_examples
-from vecpipe.sources.tables import read_table
+from vecpipe.sources.storage import table_state
+from vecpipe.sources.tables import read_table, table_path
 
 STANDARD_RECIPE = RandomFFTRecipe()
 
@@ -24,6 +25,8 @@ def scan_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Session setting naming the validated table registered for a data folder.
 VALIDATED_SETTING = "vecpipe.validatedExamples"
+# Session setting with the state of the raw table when its validated table was registered.
+VALIDATED_STATE_SETTING = "vecpipe.validatedState"
 
 
 def register_validated_examples(spark: SparkSession, data_dir: str, validated_dir: str) -> None:
@@ -31,9 +34,16 @@ def register_validated_examples(spark: SparkSession, data_dir: str, validated_di
 
     ``validated_dir`` holds the output of ``write_validated_examples`` for the
     same ``scan_examples``. Jobs then read the clean rows of the splits they need
-    by partition pruning, without deduplicating the raw table again.
+    by partition pruning, without deduplicating the raw table again. A validated table
+    that lacks examples of the raw one is refused, here and whenever a job finds that the
+    raw table has changed since.
     """
+    state = table_state(spark, table_path(data_dir, "scan_examples"))
+    validated = spark.read.parquet(validated_dir).select("example_id")
+    if not scan_examples(spark, data_dir).select("example_id").join(validated, "example_id", "left_anti").isEmpty():
+        raise ValueError(f"{validated_dir} lacks examples of {data_dir}; validate them again")
     spark.conf.set(f"{VALIDATED_SETTING}.{data_dir}", validated_dir)
+    spark.conf.set(f"{VALIDATED_STATE_SETTING}.{data_dir}", state)
 
 
 def unregister_validated_examples(spark: SparkSession, data_dir: str) -> None:
@@ -44,6 +54,9 @@ def clean_split(spark: SparkSession, data_dir: str, splits) -> DataFrame:
     """Distinct clean examples of ``splits``: from a registered validated table, else from the raw table."""
     validated = spark.conf.get(f"{VALIDATED_SETTING}.{data_dir}", None)
     if validated:
+        state = table_state(spark, table_path(data_dir, "scan_examples"))
+        if state != spark.conf.get(f"{VALIDATED_STATE_SETTING}.{data_dir}"):
+            raise ValueError(f"{data_dir} has changed since {validated} was registered; validate it again")
         return read_clean_examples(spark, validated, splits)
     return clean_examples(scan_examples(spark, data_dir), splits)
 

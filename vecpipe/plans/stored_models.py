@@ -2,27 +2,27 @@
 
 A registered model is a row of ``stored_models`` (sign seed, input width,
 class count, rectifier floor and shift) plus its weight cells in
-``model_weights``. Registry rows and weight cells are bounded by the number of
-registered models times the model shape, never by the example table, so they
-are read on the Spark driver, checked for size, and shipped to executors inside
-the scoring closures.
+``model_weights``. Spark checks the registry; the weights of one group of models
+at a time are read on the Spark driver and shipped to executors inside the
+scoring closures.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vecpipe.functions.arrays import as_array, to_matrix
 from vecpipe.functions.featurize import RandomFFTRecipe
 from vecpipe.functions.kernels import fft_half_real, padded_width, rectify
+from vecpipe.operators.evaluation import error_percent_column, model_error_counts
 from vecpipe.operators.least_squares import LinearModel
 from vecpipe.plans.standard import clean_split, predictions
 from vecpipe.sources.examples import EXAMPLE_WIDTH
+from vecpipe.sources.storage import new_work_dir
 from vecpipe.sources.tables import read_table
 
 STANDARD_MODEL_NAME = "glyph-linear-00"
@@ -30,8 +30,6 @@ STANDARD_MODEL_NAME = "glyph-linear-00"
 # Models scored together in one pass over the examples; a larger registry is
 # scored in several passes so each task's closure stays small.
 MODELS_PER_PASS = 64
-# Registry rows (model id and shape, a few bytes each) broadcast to the weight scan.
-MAX_BROADCAST_MODELS = 100_000
 
 
 @dataclass
@@ -50,51 +48,28 @@ class StoredModel:
     def recipe(self) -> RandomFFTRecipe:
         return RandomFFTRecipe(self.input_width, self.sign_key, self.floor, self.alpha, self.n_classes)
 
-    def status(self, width: int = EXAMPLE_WIDTH) -> str:
-        if self.input_width != width:
-            return "width_mismatch"
-        return "incomplete" if self.missing_cells else "ok"
 
-
-def load_models(spark: SparkSession, data_dir: str, names=None) -> list[StoredModel]:
-    """Registry rows with their count of missing weight cells; weights are loaded separately.
-
-    The registry rows (a few hundred bytes per model) come to the Spark driver;
-    completeness is counted by a Spark aggregate over ``model_weights`` joined
-    with the registry's shapes.
-    """
-    registry = read_table(spark, data_dir, "stored_models")
-    if names is not None:
-        registry = registry.filter(F.col("model_name").isin(*names))
-    rows = registry.select(
-        "model_id", "model_name", "sign_key", "input_width", "n_classes",
-        "rectifier_floor", "rectifier_alpha",
-    ).collect()
-    if not rows:
-        return []
-    shapes = spark.createDataFrame(
-        [(int(r.model_id), padded_width(r.input_width) // 2, int(r.n_classes)) for r in rows],
-        "model_id bigint, p int, k int",
+def checked_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every registry row with ``missing_cells``, the weight cells that its shape asks for and lacks."""
+    registry = read_table(spark, data_dir, "stored_models").select(
+        "model_id", "model_name", "sign_key", "input_width", "n_classes", "rectifier_floor", "rectifier_alpha",
+        # Features: half of the smallest power of two that is at least the input width.
+        F.expr("IF(input_width > 1, shiftleft(1, length(bin(input_width - 1)) - 1), 0)").alias("p"),
     )
-    shapes = F.broadcast(shapes) if len(rows) <= MAX_BROADCAST_MODELS else shapes
-    present = {
-        r.model_id: r.cells
-        for r in read_table(spark, data_dir, "model_weights")
-        .join(shapes, "model_id")
-        .filter((F.col("feature_idx") >= 0) & (F.col("feature_idx") < F.col("p"))
-                & (F.col("class_label") >= 1) & (F.col("class_label") <= F.col("k")))
+    present = (
+        read_table(spark, data_dir, "model_weights")
+        .join(registry.select("model_id", "p", "n_classes"), "model_id")
+        .filter(F.col("feature_idx").between(0, F.col("p") - 1) & F.col("class_label").between(1, F.col("n_classes")))
         .dropDuplicates(["model_id", "feature_idx", "class_label"])
         .groupBy("model_id").agg(F.count(F.lit(1)).alias("cells"))
-        .collect()
-    }
-    models = []
-    for r in rows:
-        p = padded_width(r.input_width) // 2
-        missing = p * r.n_classes - present.get(r.model_id, 0)
-        models.append(StoredModel(int(r.model_id), r.model_name, int(r.sign_key), int(r.input_width),
-                                  int(r.n_classes), float(r.rectifier_floor), float(r.rectifier_alpha),
-                                  None, int(missing)))
-    return sorted(models, key=lambda m: m.model_id)
+    )
+    missing = F.col("p") * F.col("n_classes") - F.coalesce("cells", F.lit(0))
+    return registry.join(present, "model_id", "left").withColumn("missing_cells", missing).drop("p", "cells")
+
+
+def _stored(row) -> StoredModel:
+    return StoredModel(row.model_id, row.model_name, row.sign_key, row.input_width, row.n_classes,
+                       row.rectifier_floor, row.rectifier_alpha, None, row.missing_cells)
 
 
 def with_weights(spark: SparkSession, data_dir: str, models: list[StoredModel]) -> list[StoredModel]:
@@ -124,7 +99,7 @@ def with_weights(spark: SparkSession, data_dir: str, models: list[StoredModel])
 
 def stored_model(spark: SparkSession, data_dir: str, name: str = STANDARD_MODEL_NAME) -> LinearModel:
     """The registered model ``name`` as a scorer; raises when it is missing or incomplete."""
-    found = load_models(spark, data_dir, [name])
+    found = [_stored(r) for r in checked_registry(spark, data_dir).filter(F.col("model_name") == name).take(2)]
     if len(found) != 1:
         raise ValueError(f"expected one registered model named {name!r}, found {len(found)}")
     model = found[0]
@@ -142,74 +117,57 @@ def score_with_stored_model(spark: SparkSession, data_dir: str, name: str = STAN
     return scored.select("example_id", "split", "scores", F.col("predicted").alias("predicted_label"))
 
 
-def _error_counts(examples: DataFrame, models: list[StoredModel]) -> DataFrame:
-    """``(model_id, n_rows, n_wrong)`` of several models in one pass, pre-aggregated per task.
+class SignedFFT:
+    """One batch under several sign sequences; models that follow one another share its FFT."""
 
-    Models sharing a sign seed share one FFT per batch; each then applies its
-    own rectifier and weights.
-    """
-    by_key: dict[int, list] = {}
+    def __init__(self, batch: np.ndarray, signs: dict[int, np.ndarray]):
+        self.batch, self.signs, self.key, self.values = batch, signs, None, None
+
+    def under(self, key: int) -> np.ndarray:
+        if key != self.key:
+            self.key, self.values = key, fft_half_real(self.batch * self.signs[key])
+        return self.values
+
+
+def _error_counts(examples: DataFrame, models: list[StoredModel]) -> DataFrame:
+    """``(model_id, n_rows, n_wrong)`` of several models in one pass, pre-aggregated per task."""
     width = models[0].input_width
-    for m in models:
-        by_key.setdefault(m.sign_key, []).append((m.model_id, m.floor, m.alpha, m.weights))
-    signs = {key: RandomFFTRecipe(width, key).sign_blocks()[0] for key in by_key}
-
-    def count(batches):
-        totals = {mid: [0, 0] for group in by_key.values() for mid, *_ in group}
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            x = to_matrix(batch.column(0), width, "model_leaderboard")
-            label = as_array(batch.column(1)).to_numpy(zero_copy_only=False)
-            for key, group in by_key.items():
-                y = fft_half_real(x * signs[key])
-                for mid, floor, alpha, w in group:
-                    scores = rectify(y, floor, alpha) @ w
-                    if np.isnan(scores).any():
-                        raise ValueError("model_leaderboard: NaN score")
-                    pred = scores.argmax(axis=1) + 1
-                    totals[mid][0] += len(pred)
-                    totals[mid][1] += int((pred.astype(np.float64) != label).sum())
-        ids = list(totals)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(ids, pa.int64()), pa.array([totals[i][0] for i in ids], pa.int64()),
-             pa.array([totals[i][1] for i in ids], pa.int64())],
-            names=["model_id", "n_rows", "n_wrong"],
-        )
-
-    return (
-        examples.select("features", "label")
-        .mapInArrow(count, "model_id bigint, n_rows bigint, n_wrong bigint")
-        .groupBy("model_id")
-        .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_wrong").alias("n_wrong"))
-    )
+    signs = {m.sign_key: RandomFFTRecipe(width, m.sign_key).sign_blocks()[0] for m in models}
+
+    def finish(m: StoredModel):
+        key, floor, alpha = m.sign_key, m.floor, m.alpha
+        return lambda batch: rectify(batch.under(key), floor, alpha)
+
+    finished = {m.model_id: (finish(m), m.weights) for m in sorted(models, key=lambda m: m.sign_key)}
+    counts = model_error_counts(examples, lambda x: SignedFFT(x, signs), finished, width)
+    return counts.withColumnRenamed("model_key", "model_id")
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every registered model evaluated on the clean held-out examples and ranked by error.
 
-    The error counts are one pass over the test rows per chunk of models; the
-    board itself has one row per registered model, so it is assembled and
-    ranked on the Spark driver.
+    Spark checks the registry and ranks it. The models that can be evaluated pass through
+    the Spark driver a few at a time; each such group is scored in one pass over the test
+    rows, and its counts go to a table.
     """
-    models = load_models(spark, data_dir)
-    ok = [m for m in models if m.status() == "ok"]
-    test = clean_split(spark, data_dir, "test")
-    counts: dict[int, tuple[int, int]] = {}
-    for start in range(0, len(ok), MODELS_PER_PASS):
-        chunk = with_weights(spark, data_dir, ok[start:start + MODELS_PER_PASS])
-        for r in _error_counts(test, chunk).collect():
-            counts[r.model_id] = (r.n_rows, r.n_wrong)
-    rows = []
-    for m in models:
-        n_rows, n_wrong = counts.get(m.model_id, (0, 0)) if m.status() == "ok" else (None, None)
-        error = 100.0 * n_wrong / n_rows if n_rows else None
-        rows.append([m.model_id, m.model_name, m.status(), n_rows, n_wrong, error])
-    errors = [r[5] for r in rows if r[2] == "ok" and r[5] is not None]
-    for r in rows:
-        r.append(1 + sum(e < r[5] for e in errors) if r[2] == "ok" and r[5] is not None else None)
-    return spark.createDataFrame(
-        [tuple(r) for r in rows],
-        "model_id bigint, model_name string, status string, n_rows bigint, n_wrong bigint, "
-        "error_percent double, rank int",
+    status = (
+        F.when(F.col("input_width") != EXAMPLE_WIDTH, "width_mismatch")
+        .when(F.col("missing_cells") > 0, "incomplete").otherwise("ok")
     )
+    registry = checked_registry(spark, data_dir).withColumn("status", status).checkpoint()
+    test = clean_split(spark, data_dir, "test")
+    out_dir, schema = new_work_dir(spark, "model_leaderboard"), "model_id bigint, n_rows bigint, n_wrong bigint"
+    counts = spark.createDataFrame([], schema)
+    usable = registry.filter("status = 'ok'").orderBy("sign_key", "model_id").toLocalIterator()
+    while rows := list(islice(usable, MODELS_PER_PASS)):
+        models = with_weights(spark, data_dir, [_stored(r) for r in rows])
+        _error_counts(test, models).write.mode("append").parquet(out_dir)
+        counts = spark.read.schema(schema).parquet(out_dir)
+    ok = F.col("status") == "ok"
+    board = registry.join(counts, "model_id", "left").select(
+        "model_id", "model_name", "status",
+        *[F.when(ok, F.coalesce(c, F.lit(0).cast("bigint"))).alias(c) for c in ("n_rows", "n_wrong")],
+    ).withColumn("error_percent", error_percent_column(F.col("n_wrong"), F.col("n_rows")))
+    known = F.col("error_percent").isNotNull()
+    rank = F.rank().over(Window.partitionBy(known).orderBy("error_percent"))
+    return board.withColumn("rank", F.when(known, rank))

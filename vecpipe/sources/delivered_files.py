@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 def read_delivered_files(spark: SparkSession, paths) -> DataFrame:
     """``(file_name, line_no, line)`` for every line of the given files or folders.
 
-    Lines end with a line feed; a carriage return before it stays in the line. The files
-    are read twice, first to count the lines of each split.
+    Lines end with a line feed, a carriage return or both in that order. A byte-order mark
+    at the start of a file is dropped. The files are read twice, first to count the lines
+    of each split.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    lines = spark.read.text(paths, lineSep="\n").select(
+    lines = spark.read.text(paths).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("at"),

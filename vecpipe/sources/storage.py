@@ -36,6 +36,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def table_state(spark: SparkSession, path: str) -> str:
+    """Size, file count and change time of a table's files, which differ once rows were loaded."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    content = fs.getContentSummary(hadoop_path)
+    changed = fs.getFileStatus(hadoop_path).getModificationTime()
+    return f"{content.getLength()} bytes, {content.getFileCount()} files, changed {changed}"
+
+
 def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
     """Folders matching a glob pattern whose write job committed (they hold ``_SUCCESS``)."""
     jvm = spark.sparkContext._jvm
@@ -47,6 +56,21 @@ def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(str(status.getPath().getParent().toString()) for status in found)
 
 
+def write_committed(rows: DataFrame, folder: str, *partition_columns: str) -> None:
+    """Write a new folder that ``committed_folders`` finds once its job committed.
+
+    The marker is asked for explicitly, so a session that turns it off for its other
+    tables still gets one here; a committer that leaves none is an error, because
+    readers would take the folder for unfinished.
+    """
+    writer = rows.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    if partition_columns:
+        writer = writer.partitionBy(*partition_columns)
+    writer.parquet(folder)
+    if not path_exists(rows.sparkSession, f"{folder}/_SUCCESS"):
+        raise RuntimeError(f"the output committer left no _SUCCESS marker in {folder}")
+
+
 def attempt_id() -> str:
     """A new id that sorts by creation time."""
     return f"{time.time_ns():020d}{uuid.uuid4().hex[:8]}"

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vecpipe.sources.storage import attempt_id, committed_folders, path_exists
+from vecpipe.sources.storage import attempt_id, committed_folders, path_exists, write_committed
 
 
 def file_stream(spark: SparkSession, landing_dir: str, schema: StructType,
@@ -31,13 +31,13 @@ def file_stream(spark: SparkSession, landing_dir: str, schema: StructType,
 
 def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     """Write one attempt at a micro-batch to a new ``table_dir/batch=<id>/attempt=<id>`` folder."""
-    df.write.mode("errorifexists").parquet(f"{table_dir}/batch={batch_id}/attempt={attempt_id()}")
+    write_committed(df, f"{table_dir}/batch={batch_id}/attempt={attempt_id()}")
 
 
-def committed_batches(spark: SparkSession, table_dir: str) -> list[str]:
-    """One committed attempt folder per batch: the first one that committed."""
+def committed_batches(spark: SparkSession, table_dir: str, batch: int | str = "*") -> list[str]:
+    """One committed attempt folder per batch (or of one batch): the first one that committed."""
     chosen: dict[str, str] = {}
-    for folder in committed_folders(spark, f"{table_dir}/batch=*/attempt=*"):
+    for folder in committed_folders(spark, f"{table_dir}/batch={batch}/attempt=*"):
         batch = folder.rsplit("/", 2)[-2]
         if batch not in chosen or folder < chosen[batch]:
             chosen[batch] = folder
@@ -54,6 +54,22 @@ def read_batches(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
     return rows.select(F.col("batch").cast("bigint"), *names)
 
 
+def read_version(spark: SparkSession, table_dir: str, schema: str,
+                 batch: int | None = None) -> tuple[DataFrame, int | None]:
+    """Rows and batch id of one version of a table whose every batch replaces the one before.
+
+    Reads the version that ``batch`` wrote, or the newest one. Only that version's folder is
+    opened, and with a ``batch`` only it is listed, so the cost stays the same however many
+    batches came before. Without such a version: no rows and None.
+    """
+    folders = committed_batches(spark, table_dir, "*" if batch is None else batch)
+    if not folders:
+        return spark.createDataFrame([], schema), None
+    number = {int(folder.rsplit("/", 2)[-2].removeprefix("batch=")): folder for folder in folders}
+    newest = max(number)
+    return spark.read.schema(schema).parquet(number[newest]), newest
+
+
 def run_until_caught_up(stream: DataFrame, checkpoint_dir: str,
                         handle_batch: Callable[[DataFrame, int], None] | None = None,
                         output_mode: str = "append", state_partitions: int | None = None) -> None:

@@ -23,7 +23,7 @@ from vecpipe.operators.normal_equations import (
 )
 from vecpipe.operators.solve import try_solve
 from vecpipe.sources.examples import unclean_reason
-from vecpipe.streaming.common import file_stream, read_batches, run_until_caught_up, write_batch
+from vecpipe.streaming.common import file_stream, read_batches, read_version, run_until_caught_up, write_batch
 
 QUARANTINE_SCHEMA = "example_id bigint, split string, reason string"
 
@@ -36,7 +36,7 @@ def _clean_stream(stream: DataFrame, splits=None) -> DataFrame:
 
 
 def validate_stream(spark: SparkSession, landing_dir: str, work_dir: str, schema,
-                    max_files_per_trigger: int | None = 1, state_partitions: int | None = None) -> None:
+                    max_files_per_trigger: int | None = None, state_partitions: int | None = None) -> None:
     """Route arriving examples: unclean rows to ``quarantine`` with a reason, clean rows to ``clean``."""
     stream = file_stream(spark, landing_dir, schema, max_files_per_trigger)
     keyed = stream.dropDuplicates(["example_id"]).withColumn("reason", unclean_reason())
@@ -58,14 +58,6 @@ def stream_quarantine(spark: SparkSession, work_dir: str) -> DataFrame:
 SUMS_SCHEMA = "grp bigint, m tinyint, i int, vals array<double>"
 
 
-def _versions_before(spark: SparkSession, sums_dir: str, before: int | None) -> tuple[DataFrame, int | None]:
-    versions = read_batches(spark, sums_dir, SUMS_SCHEMA)
-    if before is not None:
-        versions = versions.filter(F.col("batch") < before)
-    last = versions.agg(F.max("batch")).first()[0]
-    return versions.filter(F.col("batch") == F.lit(last)).drop("batch"), last
-
-
 def _row_count(packed: DataFrame) -> int:
     row = packed.filter(F.col("m") == 2).select(F.col("vals")[0].alias("n")).first()
     return int(round(row.n)) if row else 0
@@ -73,15 +65,15 @@ def _row_count(packed: DataFrame) -> int:
 
 def normal_equations_stream(spark: SparkSession, landing_dir: str, work_dir: str, schema,
                             recipe: RandomFFTRecipe = RandomFFTRecipe(),
-                            max_files_per_trigger: int | None = 1, refit: bool = False,
+                            max_files_per_trigger: int | None = None, refit: bool = False,
                             state_partitions: int | None = None) -> None:
     """Keep A^T A, A^T B and n of the clean train rows as versioned running sums.
 
     After batch ``b`` the table ``sums/batch=b`` holds the packed statistics
     (2p + 1 rows, see ``normal_equation_rows``) of every row seen so far: the
     previous version plus this batch's statistics, added by the packed-row
-    reducer. A replayed batch recomputes its version from the version before
-    it, so no row is counted twice. With ``refit``, each batch that brought
+    reducer. Every batch opens only the version that the batch before it wrote. A
+    replayed batch recomputes its version from that one, so no row is counted twice. With ``refit``, each batch that brought
     train rows also publishes the weights solved from the new sums under
     ``models/batch=b``.
     """
@@ -91,10 +83,10 @@ def normal_equations_stream(spark: SparkSession, landing_dir: str, work_dir: str
     def handle(batch: DataFrame, batch_id: int) -> None:
         prepared = batch.select("features", label_indicators("label", recipe.num_classes).alias("target"))
         fresh = normal_equation_rows(prepared, "features", "target", recipe.featurizer(), recipe.width)
-        previous, _ = _versions_before(spark, sums_dir, batch_id)
+        previous, _ = read_version(spark, sums_dir, SUMS_SCHEMA, batch_id - 1)
         write_batch(sum_packed_rows(previous.unionByName(fresh)), sums_dir, batch_id)
         if refit:
-            current, _ = _versions_before(spark, sums_dir, batch_id + 1)
+            current, _ = read_version(spark, sums_dir, SUMS_SCHEMA, batch_id)
             stats = collect_statistics(current)
             n_before = _row_count(previous)
             if 0 in stats and stats[0][2] > n_before:
@@ -109,7 +101,7 @@ def normal_equations_stream(spark: SparkSession, landing_dir: str, work_dir: str
 
 def current_sums(spark: SparkSession, work_dir: str) -> DataFrame:
     """The newest running sums as full matrices: ``(matrix, i, j, value, n_rows)``."""
-    packed, _ = _versions_before(spark, f"{work_dir}/sums", None)
+    packed, _ = read_version(spark, f"{work_dir}/sums", SUMS_SCHEMA)
     n = _row_count(packed)
     cells = cells_of(packed)
     mirrored = cells.filter((F.col("matrix") == "ata") & (F.col("i") < F.col("j"))).select(
@@ -121,14 +113,13 @@ def current_sums(spark: SparkSession, work_dir: str) -> DataFrame:
 
 def served_model(spark: SparkSession, work_dir: str) -> DataFrame:
     """Weights of the newest refitted model with its version and training row count."""
-    models = read_batches(spark, f"{work_dir}/models",
-                          "feature_idx int, class_label int, weight double, n_rows bigint")
-    last = models.agg(F.max("batch")).first()[0]
-    return models.filter(F.col("batch") == F.lit(last)).withColumnRenamed("batch", "model_version")
+    schema = "feature_idx int, class_label int, weight double, n_rows bigint"
+    weights, version = read_version(spark, f"{work_dir}/models", schema)
+    return weights.select(F.lit(version).cast("bigint").alias("model_version"), "*")
 
 
 def classify_stream(spark: SparkSession, landing_dir: str, work_dir: str, schema, model: LinearModel,
-                    splits=("score",), max_files_per_trigger: int | None = 1,
+                    splits=("score",), max_files_per_trigger: int | None = None,
                     state_partitions: int | None = None) -> None:
     """Write one prediction per arriving clean example of ``splits``."""
     stream = _clean_stream(file_stream(spark, landing_dir, schema, max_files_per_trigger), list(splits))
@@ -148,7 +139,7 @@ def stream_predictions(spark: SparkSession, work_dir: str) -> DataFrame:
 
 
 def daily_error_stream(spark: SparkSession, landing_dir: str, work_dir: str, schema, model: LinearModel,
-                       max_files_per_trigger: int | None = 1,
+                       max_files_per_trigger: int | None = None,
                        state_partitions: int | None = None) -> None:
     """Error per UTC capture day of arriving clean test rows, updated when late rows arrive.
 

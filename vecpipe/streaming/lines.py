@@ -13,7 +13,7 @@ QUARANTINE_SCHEMA = "file_name string, line_no int, reason string, n_fields int"
 
 
 def ingest_stream(spark: SparkSession, landing_dir: str, work_dir: str, schema,
-                  max_files_per_trigger: int | None = 1, state_partitions: int | None = None) -> None:
+                  max_files_per_trigger: int | None = None, state_partitions: int | None = None) -> None:
     """Parse arriving lines once each (by ``file_name, line_no``) into examples and quarantine."""
     stream = file_stream(spark, landing_dir, schema, max_files_per_trigger)
     distinct = stream.dropDuplicates(["file_name", "line_no"])
