@@ -9,6 +9,8 @@
 * ``selection``: k-fold cross-validation, rectifier grid, learning curve,
   monthly incremental refits, two-block features.
 * ``stored_models``: scoring with a registered model and the leaderboard.
+* ``promotion``: a refitted model joins the registry when it beats the best one.
+* ``forgetting``: one writer's scans leave the stored data and the model.
 * ``vector_ops``: single operators applied to whole tables.
 * ``ingest``: delivered CSV lines to examples and quarantine, per-file report,
   and the whole classification job.

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from itertools import islice
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vecpipe.functions.featurize import RandomFFTRecipe
@@ -97,21 +97,31 @@ def with_weights(spark: SparkSession, data_dir: str, models: list[StoredModel])
     return out
 
 
-def stored_model(spark: SparkSession, data_dir: str, name: str = STANDARD_MODEL_NAME) -> LinearModel:
-    """The registered model ``name`` as a scorer; raises when it is missing or incomplete."""
-    found = [_stored(r) for r in checked_registry(spark, data_dir).filter(F.col("model_name") == name).take(2)]
+def load_model(spark: SparkSession, registry_dir: str, which: Column) -> LinearModel:
+    """The one registered model that meets a condition; raises when it is missing or incomplete."""
+    found = [_stored(r) for r in checked_registry(spark, registry_dir).filter(which).take(2)]
     if len(found) != 1:
-        raise ValueError(f"expected one registered model named {name!r}, found {len(found)}")
+        raise ValueError(f"expected one registered model, found {len(found)}")
     model = found[0]
     if model.missing_cells:
-        raise ValueError(f"model {name!r} lacks {model.missing_cells} weight cells")
-    model = with_weights(spark, data_dir, [model])[0]
+        raise ValueError(f"model {model.model_name!r} lacks {model.missing_cells} weight cells")
+    model = with_weights(spark, registry_dir, [model])[0]
     return LinearModel(model.weights, model.recipe)
 
 
-def score_with_stored_model(spark: SparkSession, data_dir: str, name: str = STANDARD_MODEL_NAME) -> DataFrame:
-    """Scores and predicted class of every clean example under one registered model."""
-    model = stored_model(spark, data_dir, name)
+def stored_model(spark: SparkSession, registry_dir: str, name: str = STANDARD_MODEL_NAME) -> LinearModel:
+    """The registered model ``name`` as a scorer."""
+    return load_model(spark, registry_dir, F.col("model_name") == name)
+
+
+def score_with_stored_model(
+    spark: SparkSession, data_dir: str, name: str = STANDARD_MODEL_NAME, registry_dir: str | None = None
+) -> DataFrame:
+    """Scores and predicted class of every clean example under one registered model.
+
+    The registry is that of the data folder unless ``registry_dir`` names another.
+    """
+    model = stored_model(spark, registry_dir or data_dir, name)
     examples = clean_split(spark, data_dir, None).select("example_id", "split", "features")
     scored = predictions(model, examples, label=None)
     return scored.select("example_id", "split", "scores", F.col("predicted").alias("predicted_label"))
@@ -143,10 +153,10 @@ def _error_counts(examples: DataFrame, models: list[StoredModel]) -> DataFrame:
     return counts.withColumnRenamed("model_key", "model_id")
 
 
-def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_leaderboard(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> DataFrame:
     """Every registered model evaluated on the clean held-out examples and ranked by error.
 
-    Spark checks the registry and ranks it. The models that can be evaluated pass through
+    The registry is that of the data folder unless ``registry_dir`` names another. Spark checks the registry and ranks it. The models that can be evaluated pass through
     the Spark driver a few at a time; each such group is scored in one pass over the test
     rows, and its counts go to a table.
     """
@@ -154,13 +164,14 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("input_width") != EXAMPLE_WIDTH, "width_mismatch")
         .when(F.col("missing_cells") > 0, "incomplete").otherwise("ok")
     )
-    registry = checked_registry(spark, data_dir).withColumn("status", status).checkpoint()
+    registry_dir = registry_dir or data_dir
+    registry = checked_registry(spark, registry_dir).withColumn("status", status).checkpoint()
     test = clean_split(spark, data_dir, "test")
     out_dir, schema = new_work_dir(spark, "model_leaderboard"), "model_id bigint, n_rows bigint, n_wrong bigint"
     counts = spark.createDataFrame([], schema)
     usable = registry.filter("status = 'ok'").orderBy("sign_key", "model_id").toLocalIterator()
     while rows := list(islice(usable, MODELS_PER_PASS)):
-        models = with_weights(spark, data_dir, [_stored(r) for r in rows])
+        models = with_weights(spark, registry_dir, [_stored(r) for r in rows])
         _error_counts(test, models).write.mode("append").parquet(out_dir)
         counts = spark.read.schema(schema).parquet(out_dir)
     ok = F.col("status") == "ok"
