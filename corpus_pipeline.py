@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences.
 
-Low-quality documents go, then exact copies and near copies; the sources are mixed to
+Toxic and low-quality documents go, then exact copies and near copies; the sources are mixed to
 their target weights, and the mix is packed into token sequences. Each stage takes the
 documents that the one before kept and returns documents, the last one pieces of
 sequences.
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vecpipe.llm.exact_dedup import drop_exact_copies
-from vecpipe.llm.jobs import GRADES, SEQUENCE_TOKENS, TOKENIZER_FILE, quality_ratings
+from vecpipe.llm.jobs import GRADES, SEQUENCE_TOKENS, TOKENIZER_FILE, good_enough, quality_ratings
 from vecpipe.llm.mixing import mixed_documents
 from vecpipe.llm.near_dedup import drop_near_copies
 from vecpipe.llm.packing import packed, read_ranks
@@ -24,9 +24,9 @@ from vecpipe.sources.tables import read_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that are more likely acceptable than of low quality."""
+    """Documents that are at least as likely good as toxic or of low quality."""
     model = fit_quality(docs, quality_ratings(spark, data_dir), GRADES)
-    return docs.where(model.at_least(model.score(F.col("text")), 1) >= 0.5)
+    return docs.where(good_enough(model, model.score(F.col("text"))))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

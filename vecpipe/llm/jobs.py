@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vecpipe.llm.class_lm import class_scores
@@ -12,7 +12,7 @@ from vecpipe.llm.exact_dedup import exact_copies
 from vecpipe.llm.mixing import mixed
 from vecpipe.llm.near_dedup import near_copies
 from vecpipe.llm.packing import packed, read_ranks
-from vecpipe.llm.quality import fit_quality
+from vecpipe.llm.quality import GradeModel, fit_quality
 from vecpipe.llm.sharding import sharded
 from vecpipe.llm.url_filter import judged_urls
 from vecpipe.sources.tables import read_table
@@ -73,21 +73,26 @@ def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grades from the labels: 0 for low quality, 1 for good but toxic, 2 for good texts."""
+    """Grades from the labels: 0 for toxic texts, 1 for others of low quality, 2 for good texts."""
     labels = read_table(spark, data_dir, "labels")
-    grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("quality") == 1, 2)
+    grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
     return labels.select("doc_id", grade.alias("grade"))
 
 
+def good_enough(model: GradeModel, score: Column) -> Column:
+    """Whether a document is at least as likely good as toxic or of low quality."""
+    return model.at_least(score, GRADES - 1) >= 0.5
+
+
 def grade_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected quality grade of every document, and whether it is good enough to keep."""
     docs = read_table(spark, data_dir, "documents")
     model = fit_quality(docs, quality_ratings(spark, data_dir), GRADES)
     return docs.select("doc_id", model.score(F.col("text")).alias("score")).select(
         "doc_id", "score", model.expected(F.col("score")).alias("expected_grade"),
-        model.at_least(F.col("score"), 1).alias("p_acceptable"),
+        model.at_least(F.col("score"), 1).alias("p_not_toxic"),
         model.at_least(F.col("score"), 2).alias("p_good"),
-        (model.at_least(F.col("score"), 1) >= 0.5).alias("kept"),
+        good_enough(model, F.col("score")).alias("kept"),
     )
 
 

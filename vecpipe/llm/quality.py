@@ -2,7 +2,8 @@
 
 A cumulative-link model: one weight per hashed feature gives a document its score, and
 ordered thresholds between the grades turn the score into the probability of each grade
-or better. All grades share the weights, so ratings of any grade teach all others.
+or better. All grades share the weights, so ratings of any grade teach all others. Most
+weights are zero: the many words that say nothing about a grade do not drown the few that do.
 """
 
 from __future__ import annotations
@@ -23,14 +24,14 @@ FEATURE_BITS = 18
 MAX_RATED = 12_000
 BEGINNING = 5  # bytes
 STEPS = 200
-PENALTY = 1e-6
+PENALTY = 3e-4  # of the sum of absolute weights, against the mean log likelihood
 
 
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(text, feature) pairs: which of 2^18 hashed features each text of a batch has.
 
-    Features are the beginnings of its words with A-Z as a-z, their last two bytes as
-    written, and how often it repeats its beginnings on average.
+    Features are its words and their beginnings with A-Z as a-z, the words' last two bytes
+    as written, and how often it repeats its beginnings on average.
     """
     words = hashed_words(texts)
     first, last, data = words.first, words.last, words.data
@@ -45,11 +46,13 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         buckets = mix(values) >> np.uint64(64 - FEATURE_BITS)
         return np.unique((rows.astype(np.uint64) << np.uint64(FEATURE_BITS)) | buckets)
 
+    whole = distinct(text, words.hashes + np.uint64(1 << 41))
+
     begun = distinct(text, starts)
     kinds = np.bincount((begun >> np.uint64(FEATURE_BITS)).astype(np.int64), minlength=len(texts))
     repeats = np.where(kinds > 0, 2 * np.log2(np.maximum(words.counts, 1) / np.maximum(kinds, 1)), -1)
     level = distinct(np.arange(len(texts)), repeats.astype(np.int64).astype(np.uint64) + np.uint64(1 << 40))
-    pairs = np.unique(np.concatenate([begun, distinct(text, ends + np.uint64(1 << 20)), level]))
+    pairs = np.unique(np.concatenate([whole, begun, distinct(text, ends + np.uint64(1 << 20)), level]))
     return (pairs >> np.uint64(FEATURE_BITS)).astype(np.int64), (pairs & np.uint64((1 << FEATURE_BITS) - 1)).astype(np.int64)
 
 
@@ -87,10 +90,16 @@ class GradeModel:
 
 
 def fit_grades(row: np.ndarray, feature: np.ndarray, grade: np.ndarray, grades: int) -> GradeModel:
-    """Maximum likelihood with a small penalty on the weights, by Adam on all examples."""
-    n, size = len(grade), 1 << FEATURE_BITS
+    """Maximum likelihood with a penalty on absolute weights, by proximal Adam on all examples."""
+    n = len(grade)
     if not n:
-        return GradeModel(np.zeros(size), np.zeros(grades - 1))
+        return GradeModel(np.zeros(1 << FEATURE_BITS), np.zeros(grades - 1))
+    # An example moves the mean likelihood by at most 1/n per unit of weight, so the penalty
+    # holds the weights of rarer features at zero.
+    used = np.flatnonzero(np.bincount(feature, minlength=1 << FEATURE_BITS) > PENALTY * n)
+    place = np.full(1 << FEATURE_BITS, -1)
+    place[used] = np.arange(len(used))
+    row, feature, size = row[place[feature] >= 0], place[feature][place[feature] >= 0], len(used)
     below = np.array([(grade < k).sum() + 1.0 for k in range(1, grades)]) / (n + 2)
     values = np.concatenate([np.zeros(size), np.log(below / (1 - below))])
     mean, square = np.zeros_like(values), np.zeros_like(values)
@@ -103,12 +112,15 @@ def fit_grades(row: np.ndarray, feature: np.ndarray, grade: np.ndarray, grades:
         slope_low, slope_high = low * (1 - low) / chance, high * (1 - high) / chance
         by_score = (slope_high - slope_low) / n
         by_edge = np.bincount(grade, slope_low, minlength=grades)[1:] - np.bincount(grade, slope_high, minlength=grades)[:-1]
-        slope = np.concatenate([np.bincount(feature, by_score[row], minlength=size) + PENALTY * weights, by_edge / n])
+        slope = np.concatenate([np.bincount(feature, by_score[row], minlength=size), by_edge / n])
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
-        rate = 0.1 * (1 - step / (STEPS + 1))
-        values = values - rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+        rate = 0.1 * (1 - step / (STEPS + 1)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+        values = values - rate * mean / (1 - 0.9**step)
+        values[:size] = np.sign(values[:size]) * np.maximum(np.abs(values[:size]) - PENALTY * rate[:size], 0)
         values[size:] = np.maximum.accumulate(values[size:])
-    return GradeModel(values[:size], values[size:])
+    weights = np.zeros(1 << FEATURE_BITS)
+    weights[used] = values[:size]
+    return GradeModel(weights, values[size:])
 
 
 def fit_quality(docs: DataFrame, ratings: DataFrame, grades: int, id_col: str = "doc_id", text_col: str = "text") -> GradeModel:
