@@ -3,7 +3,8 @@
 A window of ``WINDOW`` bytes is an anchor when the smallest of its inner substrings
 (by hash) is the first or the last. That depends on the window alone, so an edit
 changes only anchors that touch it, and texts with a passage in common share the
-anchors within it, wherever it stands.
+anchors within it, wherever it stands. A fingerprint keeps every distinct anchor, so it
+grows with its text and a short passage shows between long texts too.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from vecpipe.llm.text import mix
 
 WINDOW = 24  # bytes of a window, about five words
 INNER = 8  # bytes of its inner substrings
-ANCHORS = 64  # anchors kept in a fingerprint, those with the smallest hashes
 
 
 def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -44,10 +44,10 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def encoded(text: bytes) -> str:
-    """The anchors with the smallest hashes, each as hash (its low half) and position in hex."""
+    """All distinct anchors by hash, each as hash (its low half) and first position in hex."""
     at, hashes = anchors(text)
-    hashes, first = np.unique(hashes, return_index=True)
-    return np.stack([hashes[:ANCHORS].astype(">u4"), at[first[:ANCHORS]].astype(">u4")], axis=1).tobytes().hex()
+    hashes, first = np.unique(hashes.astype(np.uint32), return_index=True)
+    return np.stack([hashes, at[first]], axis=1).astype(">u4").tobytes().hex()
 
 
 def decoded(fingerprint: str) -> tuple[np.ndarray, np.ndarray]:
@@ -70,7 +70,7 @@ def likeness(a: pa.Array, b: pa.Array) -> pa.Array:
     found = []
     for x, y in zip(a.to_pylist(), b.to_pylist(), strict=True):
         (x, _), (y, _) = decoded(x), decoded(y)
-        found.append(2 * len(np.intersect1d(x, y)) / (len(x) + len(y)) if len(x) + len(y) else 1.0)
+        found.append(2 * len(np.intersect1d(x, y, assume_unique=True)) / (len(x) + len(y)) if len(x) + len(y) else 1.0)
     return pa.array(found, pa.float64())
 
 
@@ -81,7 +81,7 @@ def shift(a: pa.Array, b: pa.Array) -> pa.Array:
     found = []
     for x, y in zip(a.to_pylist(), b.to_pylist(), strict=True):
         (x, at_x), (y, at_y) = decoded(x), decoded(y)
-        _, i, j = np.intersect1d(x, y, return_indices=True)
+        _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
         moves, counts = np.unique(at_y[j] - at_x[i], return_counts=True)
         found.append(int(moves[counts.argmax()]) if len(moves) else None)
     return pa.array(found, pa.int64())
