@@ -3,7 +3,8 @@
 Texts are sets of word shingles. Those that agree on a band of their MinHash signatures
 are candidates. A candidate pair's signatures are compared batch by batch, and the pair
 is dropped as soon as the posterior probability that its sets are similar enough falls
-below ``MISS``; the sets of the surviving pairs are compared exactly.
+below ``MISS``; the sets of the surviving pairs are compared exactly. Over all batches, one
+pair in 20,000 with similarity 0.8 is dropped, and fewer of those that are more alike.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from vecpipe.llm.text import hashed_words, mix, ragged, text_slices
 BANDS = 32
 ROWS = 6  # hashes of a band: sets with similarity 0.8 share no band once in 17,000 pairs
 BATCH = 32  # hashes compared before the next decision
-MISS = 0.002  # posterior probability below which a pair is dropped
+MISS = 1e-5  # posterior probability below which a batch drops a pair
 BLOCK = 256  # members of a bucket that are compared with one another in one step
 
 HASHES = BANDS * ROWS
