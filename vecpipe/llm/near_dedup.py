@@ -178,6 +178,17 @@ def verified(pairs: DataFrame, members: DataFrame, similarity: float) -> DataFra
     return pairs.join(a, "a").join(b, "b").where(possible).where(alike("sign_a", "sign_b", "set_a", "set_b")).select("a", "b")
 
 
+def mixed_buckets(buckets: DataFrame) -> DataFrame:
+    """(key, main, blocks) of the buckets with several components: the most frequent one and
+    the number of blocks. Of equally frequent ones the smallest is taken, so that all readers
+    of this plan agree, however often it runs."""
+    sizes = buckets.groupBy("key").agg(
+        F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"),
+        F.mode("component", deterministic=True).alias("main"),
+    )
+    return sizes.where("low < high").select("key", "main", F.ceil(F.col("n") / BLOCK).alias("blocks"))
+
+
 def links_across(buckets: DataFrame, members: DataFrame, similarity: float) -> DataFrame:
     """Links (a, b) that join different components within buckets of candidates.
 
@@ -189,10 +200,7 @@ def links_across(buckets: DataFrame, members: DataFrame, similarity: float) -> D
     signatures follow too; the links found are then confirmed on the full sets.
     """
     least = least_matches(similarity)
-    sizes = buckets.groupBy("key").agg(
-        F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"), F.mode("component").alias("main")
-    ).where("low < high").select("key", "main", F.ceil(F.col("n") / BLOCK).alias("blocks"))
-    rows = buckets.join(sizes, "key").join(members.select("node", "halves"), "node")
+    rows = buckets.join(mixed_buckets(buckets), "key").join(members.select("node", "halves"), "node")
     rows = rows.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks"))).withColumn("apart", F.col("component") != F.col("main"))
     member = F.struct("node", "component", "apart", "halves")
     # Both sides are shuffled once, by bucket and block of the members asked.
