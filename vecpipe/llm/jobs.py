@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vecpipe.llm.class_lm import class_scores
+from vecpipe.llm.divergence import source_divergence
 from vecpipe.llm.exact_dedup import exact_copies
 from vecpipe.llm.mixing import mixed
 from vecpipe.llm.near_dedup import near_copies
 from vecpipe.llm.packing import packed, read_ranks
 from vecpipe.llm.quality import GradeModel, fit_quality
+from vecpipe.llm.search import ranked_documents
 from vecpipe.llm.sharding import sharded
+from vecpipe.llm.simhash_dedup import simhash_groups
 from vecpipe.llm.url_filter import judged_urls
 from vecpipe.sources.tables import read_table
 
@@ -100,3 +103,18 @@ def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document under a class model of nine tenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     return class_scores(read_table(spark, data_dir, "documents"), held_out=held_out)
+
+
+def group_simhash_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose 64-bit fingerprints differ in two bits at most."""
+    return simhash_groups(read_table(spark, data_dir, "documents"))
+
+
+def compare_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and which terms are typical of each."""
+    return source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark passage best."""
+    return ranked_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

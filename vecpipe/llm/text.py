@@ -24,6 +24,24 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def kept_bytes(kept: bytes) -> bytes:
+    """A translation table for ``terms``: A-Z as a-z, bytes neither in ``kept`` nor above 127 as spaces."""
+    table = bytearray(b" " * 128 + bytes(range(128, 256)))
+    for byte in kept:
+        table[byte] = ord(chr(byte).lower())
+    return bytes(table)
+
+
+ASCII_LETTERS = bytes(range(ord("A"), ord("Z") + 1)) + bytes(range(ord("a"), ord("z") + 1))
+LETTERS = kept_bytes(ASCII_LETTERS)
+LETTERS_AND_DIGITS = kept_bytes(ASCII_LETTERS + b"0123456789")
+
+
+def terms(text: str | None, table: bytes) -> list[bytes]:
+    """The longest runs of kept characters of a text, as UTF-8 with A-Z in lower case."""
+    return (text or "").encode().translate(table).split()
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spreads the bits of 64-bit integers, one to one (the splitmix64 finalizer)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
