@@ -18,7 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vecpipe.llm.hot_keys import with_lookup
 from vecpipe.llm.text import LETTERS, terms, text_slices
+from vecpipe.sources.storage import new_work_dir
 
 SCALE = 1_000_000_000  # shares are whole billionths
 SMOOTHING = 5  # added to every count
@@ -91,9 +93,9 @@ def pair_differences(cells: DataFrame, groups: DataFrame) -> DataFrame:
     ``groups`` every source (lang, source, size) with the divisor of its shares.
     """
     widths = groups.groupBy("lang").agg(F.count("*").alias("sources"))
-    blocks = cells.groupBy("lang").agg(F.approx_count_distinct("term").alias("terms")).join(widths, "lang")
-    blocks = blocks.select("lang", F.ceil(F.col("terms") * F.col("sources") / BLOCK_CELLS).alias("blocks"))
-    dealt = cells.join(blocks, "lang").withColumn("block", F.pmod(F.xxhash64("term"), "blocks"))
+    blocks = cells.groupBy("lang").agg(F.approx_count_distinct("term").alias("terms"), F.count("*").alias("n")).join(widths, "lang")
+    blocks = blocks.select("lang", "n", F.ceil(F.col("terms") * F.col("sources") / BLOCK_CELLS).alias("blocks"))
+    dealt = with_lookup(cells, blocks, "lang", cells.count()).withColumn("block", F.pmod(F.xxhash64("term"), "blocks"))
     # Every block has a row with no term for each source, which brings the source's size.
     heads = groups.join(blocks, "lang").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     columns = ["lang", "block", "source", "term", "count"]
@@ -148,17 +150,25 @@ def source_divergence(
     docs = docs.select(*(
         F.coalesce(F.col(name), empty).alias(alias) for name, alias in ((lang_col, "lang"), (source_col, "source"), (text_col, "text"))
     ))
-    counted = term_counts(docs).checkpoint()
+    work = new_work_dir(docs.sparkSession, "divergence")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{work}/{name}")
+        return docs.sparkSession.read.parquet(f"{work}/{name}")
+
+    counted = stored(term_counts(docs), "counted")
     terms_kept = counted.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("count").alias("in_lang"))
-    terms_kept = terms_kept.where(F.col("docs") >= least_docs).drop("docs")
-    cells = counted.drop("docs").join(terms_kept, ["lang", "term"]).checkpoint()
+    # Few terms are frequent enough. Stored, their size is known, and Spark broadcasts them if it is small.
+    terms_kept = stored(terms_kept.where(F.col("docs") >= least_docs).drop("docs"), "kept")
+    cells = stored(counted.drop("docs").join(terms_kept, ["lang", "term"]), "cells")
 
     langs = terms_kept.groupBy("lang").agg(F.count("*").alias("v"), F.sum("in_lang").alias("lang_n"))
-    sums = cells.groupBy("lang", "source").agg(F.sum("count").alias("n"))
+    sums = cells.groupBy("lang", "source").agg(F.sum("count").alias("occurrences"), F.count("*").alias("n"))
     groups = docs.select("lang", "source").distinct().join(sums, ["lang", "source"], "left").join(langs, "lang", "left")
     smoothed = SMOOTHING * F.coalesce("v", F.lit(0))
     groups = groups.select(
-        "lang", "source", (F.coalesce("n", F.lit(0)) + smoothed).alias("size"), (F.coalesce("lang_n", F.lit(0)) + smoothed).alias("lang_size")
+        "lang", "source", "n", (F.coalesce("occurrences", F.lit(0)) + smoothed).alias("size"),
+        (F.coalesce("lang_n", F.lit(0)) + smoothed).alias("lang_size"),
     ).checkpoint()
 
     others = groups.select("lang", F.col("source").alias("item"))
@@ -167,7 +177,7 @@ def source_divergence(
     pairs = pairs.select("lang", "source", F.lit("pair").alias("part"), "item", F.coalesce("value", F.lit(0)).alias("value"))
 
     excess = share(F.col("count"), F.col("size")) - share(F.col("in_lang"), F.col("lang_size"))
-    typical = cells.join(groups, ["lang", "source"]).select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), excess.alias("value"))
+    typical = with_lookup(cells, groups, ["lang", "source"], cells.count()).select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), excess.alias("value"))
     in_order = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
     rank = F.row_number().over(in_order).alias("rank")
     return pairs.select("*", rank).union(typical.where("value > 0").select("*", rank).where(F.col("rank") <= top_terms))

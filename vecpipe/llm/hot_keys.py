@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 HOT_KEYS = 1000
 
 
-def with_lookup(rows: DataFrame, lookup: DataFrame, key: str, total: int) -> DataFrame:
-    """``rows`` with the columns of the one row that ``lookup`` has for each key.
+def with_lookup(rows: DataFrame, lookup: DataFrame, key: str | list[str], total: int) -> DataFrame:
+    """``rows`` with the columns of the one row that ``lookup`` has for each key (one or more columns).
 
     ``lookup`` also has ``n``, how many of at most ``total`` rows have the key. A key with
     more than one in ``HOT_KEYS`` of them is hot. There are fewer than ``HOT_KEYS`` such

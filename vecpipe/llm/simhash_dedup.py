@@ -29,6 +29,7 @@ from vecpipe.llm.text import text_slices
 WIDTH = 3  # words of a shingle
 SEED = 42  # of the shingles' hashes
 CHUNK = 1 << 16  # shingles hashed at a time
+POSTED_PER_TASK = 50_000  # fingerprints that one task enters in the index
 FREE = list(combinations(range(8), 2))  # the two byte positions that a list leaves free
 
 
@@ -111,6 +112,7 @@ def fingerprint_links(fingerprints: DataFrame) -> DataFrame:
         F.struct(F.lit(k).alias("free"), F.col("fingerprint").bitwiseAND(F.lit(signed(bytes_but(free)))).alias("bytes"))
         for k, free in enumerate(FREE)
     ))
+    fingerprints = fingerprints.repartition(fingerprints.count() // POSTED_PER_TASK + 1, "fingerprint")
     posted = fingerprints.select("fingerprint", F.explode(lists).alias("list")).select("fingerprint", "list.*")
     shared = posted.groupBy("free", "bytes").agg(F.collect_list("fingerprint").alias("members")).where(F.size("members") > 1)
     return shared.select("free", "members").mapInArrow(links, "a long, b long").distinct()
