@@ -16,7 +16,11 @@ from pyspark.sql import functions as F
 
 from vecpipe.llm import divergence, search, simhash_dedup
 from vecpipe.llm.divergence import run_differences, source_divergence
+from vecpipe.llm.exact_dedup import drop_exact_copies
 from vecpipe.llm.hot_keys import with_lookup
+from vecpipe.llm.mixing import mixed_documents
+from vecpipe.llm.near_dedup import drop_near_copies
+from vecpipe.llm.quality import fit_quality
 from vecpipe.llm.search import ranked_documents
 from vecpipe.llm.simhash_dedup import fingerprint_links, simhash, simhash_groups
 
@@ -219,3 +223,14 @@ def test_search_creates_no_scores_once_bounds_are_too_low():
     scores = np.zeros(10, np.int64)
     top = search.ranked([(0, 10), (1, 10)], index, scores, 2, 0)
     assert top.tolist() == [4, 7] and scores.nonzero()[0].tolist() == [4, 7] and scores[4] == 950
+
+
+def test_documents_keep_columns_named_like_helpers(spark):
+    names = ["_id", "_sha", "_copy", "_copies", "_mixed_id", "_kept_id", "grade", "rated_id"]
+    table = [(k, made_up(k, 30), "s", *(f"{name}{k}" for name in names)) for k in range(6)]
+    docs = spark.createDataFrame(table, ["doc_id", "text", "source", *names])
+    for kept in (drop_exact_copies(docs), drop_near_copies(docs), mixed_documents(docs).distinct()):
+        assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == table
+    ratings = spark.createDataFrame([(k, k % 2) for k in range(6)], "doc_id long, grade int")
+    model = fit_quality(docs, ratings, 2)
+    assert docs.where(model.at_least(model.score(F.col("text")), 1) >= 0).count() == 6

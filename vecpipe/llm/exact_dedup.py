@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vecpipe.llm.columns import unused_names
 from vecpipe.llm.text import SPACES
 
 
@@ -57,7 +58,8 @@ def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     def named(id_column: Column) -> Column:
         return F.coalesce(id_column.cast("string"), F.lit(""))
 
+    sha, name = key = unused_names(docs, "_sha", "_id")
     kept = exact_copies(docs, id_col, text_col).where("kept")
-    kept = kept.select(F.col("text_sha256").alias("_sha"), named(F.col(id_col)).alias("_id"))
-    rows = docs.withColumns({"_sha": F.sha2(normalized(F.col(text_col)), 256), "_id": named(F.col(id_col))})
-    return rows.join(kept, ["_sha", "_id"], "left_semi").dropDuplicates(["_sha", "_id"]).drop("_sha", "_id")
+    kept = kept.select(F.col("text_sha256").alias(sha), named(F.col(id_col)).alias(name))
+    rows = docs.withColumns({sha: F.sha2(normalized(F.col(text_col)), 256), name: named(F.col(id_col))})
+    return rows.join(kept, key, "left_semi").dropDuplicates(key).drop(*key)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vecpipe.llm.columns import unused_names
 from vecpipe.llm.text import word_count
 
 # Keys are sorted within this many ranges of a source, each in one task.
@@ -95,6 +96,7 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **settings) -> Data
 
     Rows that share an id are one document here and enter equally often.
     """
-    copies = mixed(docs, id_col=id_col, **settings).groupBy(F.col(id_col).alias("_mixed_id")).agg(F.max("copies").alias("_copies"))
-    rows = docs.join(copies.where("_copies > 0"), F.col(id_col).eqNullSafe(F.col("_mixed_id")))
-    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).drop("_copy", "_copies", "_mixed_id")
+    mixed_id, times, copy = added = unused_names(docs, "_mixed_id", "_copies", "_copy")
+    copies = mixed(docs, id_col=id_col, **settings).groupBy(F.col(id_col).alias(mixed_id)).agg(F.max("copies").alias(times))
+    rows = docs.join(copies.where(F.col(times) > 0), F.col(id_col).eqNullSafe(F.col(mixed_id)))
+    return rows.withColumn(copy, F.explode(F.sequence(F.lit(1).cast("long"), times))).drop(*added)

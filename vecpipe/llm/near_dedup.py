@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vecpipe.llm.columns import unused_names
 from vecpipe.llm.components import connected_components
 from vecpipe.llm.text import hashed_words, mix, ragged, text_slices
 
@@ -297,5 +298,6 @@ def near_copies(
 def drop_near_copies(docs: DataFrame, width: int = 5, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents with one of each group of near copies, that with the smallest id; all
     columns stay. Rows that share an id are one document here and stay or go together."""
-    kept = near_copies(docs, width, similarity, id_col, text_col).where("kept").select(F.col(id_col).alias("_kept_id"))
-    return docs.join(kept, F.col(id_col).eqNullSafe(F.col("_kept_id")), "left_semi")
+    (kept_id,) = unused_names(docs, "_kept_id")
+    kept = near_copies(docs, width, similarity, id_col, text_col).where("kept").select(F.col(id_col).alias(kept_id))
+    return docs.join(kept, F.col(id_col).eqNullSafe(F.col(kept_id)), "left_semi")

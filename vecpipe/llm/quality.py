@@ -140,8 +140,9 @@ def fit_quality(docs: DataFrame, ratings: DataFrame, grades: int, id_col: str =
                 found = pa.ListArray.from_arrays(offsets, feature.astype(np.int32))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, stop - start), found], ["grade", "features"])
 
-    rows = docs.join(F.broadcast(rated), docs[id_col] == rated["rated_id"])
-    table = rows.select(F.col("grade").cast("int"), docs[text_col]).mapInArrow(extract, "grade int, features array<int>").toArrow()
+    texts = docs.select(F.col(id_col).alias("text_id"), F.col(text_col).alias("text"))
+    rows = texts.join(F.broadcast(rated), F.col("text_id") == F.col("rated_id"))
+    table = rows.select(F.col("grade").cast("int"), "text").mapInArrow(extract, "grade int, features array<int>").toArrow()
     found = table["features"].combine_chunks()
     row = np.repeat(np.arange(len(table)), found.value_lengths().to_numpy())
     return fit_grades(row, found.flatten().to_numpy(), table["grade"].to_numpy().astype(np.int64), grades)
