@@ -7,15 +7,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vecpipe.functions.vectors import argmax_class
+from vecpipe.operators.informative_rows import most_informative
 from vecpipe.operators.least_squares import LinearModel, empty_statistics, recipe_statistics
 from vecpipe.operators.solve import solve_least_squares
 from vecpipe.plans.diagnostics import ranked_classes
+from vecpipe.plans.random_fft import RIDGE_LAMBDA, train_statistics
 from vecpipe.plans.standard import STANDARD_RECIPE, clean_split, fit_standard, predictions
+from vecpipe.plans.tuning import stored_examples
 from vecpipe.sources.storage import new_work_dir
 
 # Highest share of wrong classes, in percent, among predictions accepted without review.
 MAX_WRONG_PERCENT = 2
 FOLDS = 5
+SCANS_TO_LABEL = 100
 
 
 def accept_threshold(judged: DataFrame, max_wrong_percent: float = MAX_WRONG_PERCENT) -> float | None:
@@ -91,3 +95,16 @@ def suspect_train_labels(spark: SparkSession, data_dir: str, folds: int = FOLDS)
     return scored.join(F.broadcast(levels), "suggested_label").where(suspect).select(
         "example_id", "label", "suggested_label", "label_score", "suggested_score", "source_file", "line_no"
     )
+
+
+def scans_to_label_next(spark: SparkSession, data_dir: str, count: int = SCANS_TO_LABEL) -> DataFrame:
+    """The new scans that would teach the model most if people labeled them: (example_id, rank, gain).
+
+    Scans are chosen one after another, each for how much it adds to what the training scans
+    and those chosen before tell about the weights; ``gain`` says by which share.
+    """
+    ata, _, _ = train_statistics(spark, data_dir)
+    new = stored_examples(spark, data_dir, "score", "example_id", "features")
+    chosen = most_informative(new, STANDARD_RECIPE, ata + RIDGE_LAMBDA * np.eye(len(ata)), count)
+    rows = [(example, rank, gain) for rank, (example, gain) in enumerate(chosen, 1)]
+    return spark.createDataFrame(rows, "example_id long, rank int, gain double")
