@@ -28,10 +28,15 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+# A token of its own wherever a text holds it; ranks files leave it out, its id follows theirs.
+END_OF_TEXT = "<|endoftext|>"
+
+
 def encoder(ranks: dict[bytes, int]) -> Callable[[str], np.ndarray]:
-    """Function from a text to its token ids; no text counts as a special token."""
-    encoding = tiktoken.Encoding("ranks", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: encoding.encode_to_numpy(text, disallowed_special=())
+    """Function from a text to its token ids."""
+    special = {END_OF_TEXT: max(ranks.values()) + 1}
+    encoding = tiktoken.Encoding("ranks", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens=special)
+    return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
 
 
 class Piece(NamedTuple):
