@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vecpipe.functions.arrays import as_array, to_matrix
@@ -16,8 +17,10 @@ from vecpipe.operators.solve import SingularNormalMatrixError
 from vecpipe.plans.standard import STANDARD_RECIPE, clean_split, fit_standard, predictions
 
 QUANTILES = (0.01, 0.5, 0.99)
-# Relative rank error of percentile_approx is 1 / QUANTILE_ACCURACY.
-QUANTILE_ACCURACY = 1_000
+# Rows that a task sorts at a time, and the values per feature that stand for them: the
+# rank of a quantile is off by at most 1 / (2 * QUANTILE_POINTS) of the rows.
+QUANTILE_ROWS = 16_384
+QUANTILE_POINTS = 256
 SAMPLE_FRACTION = 0.1
 SAMPLE_SEED = 17
 # Rows of the CountSketch: residual is about (1 + p / rows) times the optimum.
@@ -25,28 +28,52 @@ SKETCH_ROWS = 8192
 SKETCH_SEED = 29
 
 
+def quantile_points(examples: DataFrame, recipe: RandomFFTRecipe) -> DataFrame:
+    """(feature_idx, value, weight): values at even ranks that stand for ``weight`` rows each."""
+    featurize, width = recipe.featurizer(), recipe.width
+
+    def points(parts: list[np.ndarray]) -> pa.RecordBatch:
+        columns = np.sort(np.vstack(parts).T, axis=1)
+        features, n = columns.shape
+        edges = np.unique(np.arange(QUANTILE_POINTS + 1) * n // QUANTILE_POINTS)
+        weight = np.diff(edges)
+        values = columns[:, edges[:-1] + weight // 2]
+        index = np.repeat(np.arange(features, dtype=np.int32), len(weight))
+        columns = [pa.array(index), pa.array(values.ravel()), pa.array(np.tile(weight, features))]
+        return pa.RecordBatch.from_arrays(columns, ["feature_idx", "value", "weight"])
+
+    def summarize(batches):
+        parts, n = [], 0
+        for batch in batches:
+            for start in range(0, len(batch), QUANTILE_ROWS):
+                parts.append(featurize(to_matrix(batch.column(0).slice(start, QUANTILE_ROWS), width, "quantile_points")))
+                n += len(parts[-1])
+                if n >= QUANTILE_ROWS:
+                    yield points(parts)
+                    parts, n = [], 0
+        if n:
+            yield points(parts)
+
+    return examples.select("features").mapInArrow(summarize, "feature_idx int, value double, weight long")
+
+
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 1%, 50% and 99% quantiles of every pre-rectifier feature of the train rows.
 
-    Each value row is exploded into (feature_idx, value) pairs and reduced by
-    ``percentile_approx``, whose sketches are merged per task before the
-    shuffle, so a column is never gathered whole.
+    Tasks sort thousands of rows at a time and pass on a few values per feature with the
+    number of rows each stands for; the quantiles are read off the running sums.
     """
     recipe = STANDARD_RECIPE
     unrectified = RandomFFTRecipe(recipe.width, recipe.seed, float("-inf"), 0.0)
-    train = clean_split(spark, data_dir, "train").select("features")
-    values = train.select(unrectified.features_column("features").alias("v"))
-    cells = values.select(F.posexplode("v").alias("feature_idx", "value"))
-    qs = F.percentile_approx("value", list(QUANTILES), QUANTILE_ACCURACY)
-    per_feature = cells.groupBy("feature_idx").agg(qs.alias("qv"))
-    return per_feature.select(
-        F.col("feature_idx").cast("int").alias("feature_idx"),
-        F.posexplode("qv").alias("k", "value"),
-    ).select(
-        "feature_idx",
-        F.element_at(F.array(*[F.lit(q) for q in QUANTILES]), F.col("k") + 1).alias("q"),
-        "value",
+    points = quantile_points(clean_split(spark, data_dir, "train"), unrectified)
+    per_feature = Window.partitionBy("feature_idx")
+    up_to = per_feature.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = points.select(
+        "feature_idx", "value", F.sum("weight").over(up_to).alias("rank"), F.sum("weight").over(per_feature).alias("n")
     )
+    found = [F.min(F.when(F.col("rank") >= q * F.col("n"), F.col("value"))) for q in QUANTILES]
+    pairs = [F.struct(F.lit(q).alias("q"), value.alias("value")) for q, value in zip(QUANTILES, found, strict=True)]
+    return ranked.groupBy("feature_idx").agg(F.array(*pairs).alias("pairs")).select("feature_idx", F.inline("pairs"))
 
 
 def bernoulli_sample(df: DataFrame, key: str, fraction: float, seed: int) -> DataFrame:
