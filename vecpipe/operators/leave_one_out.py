@@ -18,6 +18,8 @@ from vecpipe.functions.featurize import RandomFFTRecipe
 from vecpipe.functions.kernels import first_argmax
 from vecpipe.functions.vectors import label_indicators
 
+ROUNDING = 1e-12  # of a row's own share, below which the share of all others is rounding
+
 
 def leave_one_out_errors(
     examples: DataFrame, recipe: RandomFFTRecipe, ata: np.ndarray, atb: np.ndarray, ridges: list[float]
@@ -45,7 +47,10 @@ def leave_one_out_errors(
             squares, label = a * a, b.argmax(axis=1)
             for k, weight in enumerate(shrunk):
                 leverage = (squares @ weight)[:, None]
-                scores = (a @ (weight[:, None] * projected) - leverage * b) / (1 - leverage)
+                fitted, own = a @ (weight[:, None] * projected), leverage * b
+                others = fitted - own
+                others[np.abs(others) <= ROUNDING * np.abs(own)] = 0  # as when there are no other rows
+                scores = others / (1 - leverage)
                 found[k] += (first_argmax(scores) != label).sum(), ((scores - b) ** 2).sum()
         if n_rows:
             columns = [ridges, [n_rows] * len(ridges), found[:, 0].astype(np.int64), found[:, 1]]
