@@ -25,6 +25,7 @@ MAX_RATED = 12_000
 BEGINNING = 5  # bytes
 STEPS = 200
 PENALTY = 3e-4  # of the sum of absolute weights, against the mean log likelihood
+PAIRS_AT_ONCE = 1 << 20  # (text, feature) pairs that a step of the fit adds up at a time
 
 
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -97,22 +98,32 @@ def fit_grades(row: np.ndarray, feature: np.ndarray, grade: np.ndarray, grades:
     # An example moves the mean likelihood by at most 1/n per unit of weight, so the penalty
     # holds the weights of rarer features at zero.
     used = np.flatnonzero(np.bincount(feature, minlength=1 << FEATURE_BITS) > PENALTY * n)
-    place = np.full(1 << FEATURE_BITS, -1)
+    place = np.full(1 << FEATURE_BITS, -1, np.int32)
     place[used] = np.arange(len(used))
-    row, feature, size = row[place[feature] >= 0], place[feature][place[feature] >= 0], len(used)
+    feature, size = place[feature], len(used)
+    kept = feature >= 0
+    row, feature = row[kept], feature[kept]
+
+    def summed(to: np.ndarray, values: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+        total = np.zeros(length)
+        for k in range(0, len(to), PAIRS_AT_ONCE):
+            part = slice(k, k + PAIRS_AT_ONCE)
+            total += np.bincount(to[part], values[at[part]], minlength=length)
+        return total
+
     below = np.array([(grade < k).sum() + 1.0 for k in range(1, grades)]) / (n + 2)
     values = np.concatenate([np.zeros(size), np.log(below / (1 - below))])
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, STEPS + 1):
         weights, thresholds = values[:size], values[size:]
-        score = np.bincount(row, weights[feature], minlength=n)
+        score = summed(row, weights, feature, n)
         edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
         low, high = logistic(edges[grade] - score), logistic(edges[grade + 1] - score)
         chance = np.maximum(high - low, 1e-12)
         slope_low, slope_high = low * (1 - low) / chance, high * (1 - high) / chance
         by_score = (slope_high - slope_low) / n
         by_edge = np.bincount(grade, slope_low, minlength=grades)[1:] - np.bincount(grade, slope_high, minlength=grades)[:-1]
-        slope = np.concatenate([np.bincount(feature, by_score[row], minlength=size), by_edge / n])
+        slope = np.concatenate([summed(feature, by_score, row, size), by_edge / n])
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         rate = 0.1 * (1 - step / (STEPS + 1)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         values = values - rate * mean / (1 - 0.9**step)
@@ -144,5 +155,5 @@ def fit_quality(docs: DataFrame, ratings: DataFrame, grades: int, id_col: str =
     rows = texts.join(F.broadcast(rated), F.col("text_id") == F.col("rated_id"))
     table = rows.select(F.col("grade").cast("int"), "text").mapInArrow(extract, "grade int, features array<int>").toArrow()
     found = table["features"].combine_chunks()
-    row = np.repeat(np.arange(len(table)), found.value_lengths().to_numpy())
+    row = np.repeat(np.arange(len(table), dtype=np.int32), found.value_lengths().to_numpy())
     return fit_grades(row, found.flatten().to_numpy(), table["grade"].to_numpy().astype(np.int64), grades)
