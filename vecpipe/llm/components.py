@@ -16,7 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each round links all neighbours of a node to the smallest of them, first those above
     the node, then those below, until every component is a star around its smallest node.
     The number of rounds grows with the logarithm of a component's width. Rounds exchange
-    only links, aggregated before they are shuffled, and each is checkpointed. The links of
+    only links, aggregated before they are shuffled, and both halves are checkpointed. The links of
     a node that has many of them are not brought together.
     """
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
@@ -26,7 +26,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"), F.count("*").alias("n"))
         links = with_lookup(both.where("a < b"), least, "a", most).select(F.col("b").alias("a"), F.col("low").alias("b"))
-        links = links.union(least.where("low < a").select("a", F.col("low")))
+        # Each join names its input several times, so the second starts from stored rows.
+        links = links.union(least.where("low < a").select("a", F.col("low"))).checkpoint()
         least = links.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("n"))
         below = with_lookup(links, least, "a", most).where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         links = below.union(least.select("a", F.col("low"))).distinct().checkpoint()
