@@ -25,6 +25,17 @@ def test_gram_and_cross_product(spark):
     assert n == 3
 
 
+def test_few_rows_are_featurized_at_once(spark):
+    rows = spark.range(3000).select(F.array(F.col("id") % 3 + 1.0, F.lit(1.0)).alias("a"), F.array(F.lit(2.0)).alias("b"))
+
+    def doubled(x):
+        assert len(x) <= 1024
+        return 2 * x
+
+    ata, atb, n = collect_statistics(normal_equation_cells(rows.coalesce(1), "a", "b", doubled))[0]
+    assert n == 3000 and np.array_equal(ata, [[56000, 24000], [24000, 12000]]) and np.array_equal(atb, [[24000], [12000]])
+
+
 def test_fit_and_scores(spark):
     model = fit_vectors(frame(spark), "a", "b")
     assert np.allclose(model.weights, [[4 / 3, -4 / 3], [-2 / 3, 2 / 3]])

@@ -1,6 +1,6 @@
 """Distributed sufficient statistics of least squares: A^T A, A^T B and n.
 
-Map side: each task featurizes its rows batch by batch and folds them into one
+Map side: each task featurizes its rows a few at a time and folds them into one
 partial ``A^T A`` (upper triangle), ``A^T B`` and row count per group. It emits
 the partials packed by matrix row, ``(grp, m, i, vals)``: row ``i`` of the upper
 triangle carries ``A^T A[i, i:]``, row ``i`` of ``A^T B`` carries its K values.
@@ -28,6 +28,7 @@ CELL_SCHEMA = "grp bigint, matrix string, i int, j int, value double"
 PACKED_SCHEMA = "grp bigint, m tinyint, i int, vals array<double>"
 # Matrix codes of the packed rows: 0 is A^T A, 1 is A^T B, 2 is the row count.
 MATRIX_NAMES = ("ata", "atb", "n")
+ROWS_AT_ONCE = 1024  # rows whose features a task holds
 
 
 def packed_batch(keys: list[tuple[int, int, int]], rows: list[np.ndarray]) -> pa.RecordBatch:
@@ -127,9 +128,7 @@ def normal_equation_rows(
 
     def partials(batches):
         groups: dict = {}
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
+        for batch in (b.slice(k, ROWS_AT_ONCE) for b in batches for k in range(0, b.num_rows, ROWS_AT_ONCE)):
             a_raw = to_matrix(batch.column(0), input_width, "normal_equations")
             a = featurizer(a_raw) if featurizer is not None else a_raw
             b = to_matrix(batch.column(1), None, "normal_equations target")
