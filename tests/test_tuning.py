@@ -36,6 +36,28 @@ def test_wide_fit_is_near_its_best(spark, n, slack):
     assert objective(a, b, w, 0.5) <= (1 + slack) * objective(a, b, best, 0.5)
 
 
+@pytest.mark.parametrize("tile", [20, 48])
+def test_wide_fit_reads_the_rows_once(spark, monkeypatch, tile):
+    """Tiles of any width give the solution of the whole system, however slowly steps would converge."""
+    x, label, examples = made_up_examples(spark, 300, 50.0)
+    seen, original = spark.sparkContext.accumulator(0), RandomFFTRecipe.featurizer
+
+    def counted(recipe):
+        featurize = original(recipe)
+
+        def featurize_and_count(rows):
+            seen.add(len(rows))
+            return featurize(rows)
+
+        return featurize_and_count
+
+    monkeypatch.setattr(RandomFFTRecipe, "featurizer", counted)
+    w = fit_wide(examples, SMALL, 0.5, tile=tile)
+    assert seen.value == 300
+    a, b = original(SMALL)(x), indicators(label, 4)
+    assert np.allclose(w, np.linalg.solve(a.T @ a + 0.5 * np.eye(48), a.T @ b), atol=1e-4)
+
+
 def test_wide_fit_of_features_that_are_all_zero(spark):
     assert not fit_wide(made_up_examples(spark, 30, 0.0)[2], SMALL, 0.5).any()
 
