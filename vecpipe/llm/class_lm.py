@@ -5,6 +5,9 @@ P(class | class before) P(word | class). The most frequent words and the groups
 like endings are clustered by exchange on the Spark driver. Spark then moves every other word
 seen often enough to the class that suits its neighbours best. Words seen too rarely, or
 never, keep the class of their ending. Word counts cover the whole training text and are exact.
+
+Counts and classes of frequent words travel with the tasks. Those of all others are joined to
+their places in the texts, so a vocabulary of any size gives the same model.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vecpipe.llm.text import BYTE_CODES, Words, hashed_words, mix, ragged, text_slices
@@ -24,8 +27,9 @@ ENDINGS = 255  # groups of endings, which stand for all other words at first
 LEARNED_COUNT = 5  # words seen this often get a class by their own neighbours
 UNITS = OWN_WORDS + ENDINGS + 1  # the last is the end of a text
 END = UNITS - 1
-# Counts of the most frequent words go to every task, up to this many words (4 MB).
+# Counts and classes of the most frequent words go to every task, up to this many words (4 MB).
 MAX_SHARED = 1 << 18
+JOINED = CLASSES + 1  # stands for the class of a word that is joined later
 SMOOTHING = 0.1
 MAX_CELLS = 1 << 21  # counts of words and neighbours that a task gathers before it passes them on
 
@@ -151,8 +155,8 @@ def class_sequence(words: Words, word: np.ndarray, word_class: np.ndarray, endin
 
 
 def class_pairs(docs: DataFrame, word: np.ndarray, word_class: np.ndarray, ending_class: np.ndarray) -> np.ndarray:
-    """How often each class follows each other one, over all texts."""
-    size = CLASSES + 1
+    """How often each class follows each other one, over all texts; without pairs of a class joined later."""
+    size = JOINED + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(size * size, np.int64)
@@ -166,7 +170,41 @@ def class_pairs(docs: DataFrame, word: np.ndarray, word_class: np.ndarray, endin
     table = docs.select("text").mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     pairs = np.zeros(size * size)
     pairs[table["cell"].to_numpy()] = table["n"].to_numpy()
-    return pairs.reshape(size, size)
+    return pairs.reshape(size, size)[:JOINED, :JOINED]
+
+
+def neighbour_gains(pairs: np.ndarray) -> np.ndarray:
+    """What a word in each class gains by each class c before it (row c) and after it (row ``CLASSES + 1 + c``)."""
+    smooth = pairs + SMOOTHING
+    told = np.log(smooth * smooth.sum() / smooth.sum(axis=1, keepdims=True) / smooth.sum(axis=0))
+    return np.vstack([told[:, :CLASSES], told[:CLASSES].T])
+
+
+def likeliest_classes(counted: DataFrame, gains: np.ndarray) -> DataFrame:
+    """(word, class, n) from counts (word, beside, n) of the rows of ``gains``; n is how often the word occurs."""
+    worth = np.hstack([gains, np.arange(len(gains))[:, None] < len(gains) // 2])
+    word_type = counted.schema["word"].dataType.simpleString()
+    dtype = np.int32 if word_type == "int" else np.int64
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, total = np.zeros(0, dtype), np.zeros((0, CLASSES + 1))
+
+        def table(word: np.ndarray, total: np.ndarray) -> pa.RecordBatch:
+            columns = [pa.array(word), pa.array(total[:, :CLASSES].argmax(axis=1)), pa.array(total[:, CLASSES].astype(np.int64))]
+            return pa.RecordBatch.from_arrays(columns, ["word", "class", "n"])
+
+        for batch in batches:
+            at, beside, n = (column.to_numpy() for column in batch.columns)
+            at, total = np.append(last, at), np.vstack([total, worth[beside] * n[:, None]])
+            if len(at):
+                first = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
+                at, total = at[first], np.add.reduceat(total, first)
+                yield table(at[:-1], total[:-1])
+                last, total = at[-1:], total[-1:]
+        yield table(last, total)
+
+    by_word = counted.repartition("word").sortWithinPartitions("word")
+    return by_word.mapInArrow(choose, f"word {word_type}, class long, n long")
 
 
 def neighbour_classes(
@@ -179,10 +217,6 @@ def neighbour_classes(
     weighed where they meet, and only its class comes back.
     """
     size = CLASSES + 1
-    smooth = pairs + SMOOTHING
-    told = np.log(smooth * smooth.sum() / smooth.sum(axis=1, keepdims=True) / smooth.sum(axis=0))
-    # Row c: what a word in each class gains by class c before it; row size + c: after it.
-    gains = np.vstack([told[:, :CLASSES], told[:CLASSES].T])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells, n = np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -208,31 +242,90 @@ def neighbour_classes(
                     cells, n = cells[:0], n[:0]
         yield table()
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, total = np.zeros(0, np.int32), np.zeros((0, CLASSES))
-        for batch in batches:
-            at, beside, n = (column.to_numpy() for column in batch.columns)
-            at, total = np.append(last, at), np.vstack([total, gains[beside] * n[:, None]])
-            if len(at):
-                first = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
-                at, total = at[first], np.add.reduceat(total, first)
-                yield pa.RecordBatch.from_arrays([pa.array(at[:-1]), pa.array(total[:-1].argmax(axis=1))], ["word", "class"])
-                last, total = at[-1:], total[-1:]
-        yield pa.RecordBatch.from_arrays([pa.array(last), pa.array(total.argmax(axis=1))], ["word", "class"])
-
     counted = docs.select("text").mapInArrow(count, "word int, beside short, n int")
-    chosen = counted.repartition("word").sortWithinPartitions("word").mapInArrow(choose, "word int, class long").toArrow()
+    chosen = likeliest_classes(counted, neighbour_gains(pairs)).toArrow()
     moved = word_class.copy()
     moved[chosen["word"].to_numpy()] = chosen["class"].to_numpy()
     return moved
 
 
+def other_classes(docs: DataFrame, word: np.ndarray, word_class: np.ndarray, ending_class: np.ndarray, pairs: np.ndarray) -> DataFrame:
+    """(word, class) of all words not in ``word`` that are seen often enough, chosen as by ``neighbour_classes``."""
+    size = CLASSES + 1
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, stop in text_slices(batch.column(0)):
+                words = hashed_words(batch.column(0).slice(start, stop - start))
+                cls = class_sequence(words, word, word_class, ending_class)
+                rare = np.flatnonzero(lookup(word, words.hashes) < 0)
+                here = rare + 1 + np.repeat(np.arange(len(words.counts)), words.counts)[rare]
+                found, at = np.unique(words.hashes[rare], return_inverse=True)
+                cells = np.concatenate([at * 2 * size + cls[here - 1], at * 2 * size + size + cls[here + 1]])
+                cells, n = np.unique(cells, return_counts=True)
+                at, beside = np.divmod(cells, 2 * size)
+                columns = [pa.array(found[at].view(np.int64)), pa.array(beside.astype(np.int16)), pa.array(n.astype(np.int32))]
+                yield pa.RecordBatch.from_arrays(columns, ["word", "beside", "n"])
+
+    counted = docs.select("text").mapInArrow(count, "word long, beside short, n int")
+    return likeliest_classes(counted, neighbour_gains(pairs)).where(F.col("n") >= LEARNED_COUNT).select("word", "class")
+
+
+def places(words: Words, cls: np.ndarray, rare: np.ndarray, ending_class: np.ndarray) -> np.ndarray:
+    """The classes before and after each rare word and that of its ending, as one number; ``cls`` as by ``class_sequence``."""
+    here = np.flatnonzero(rare)
+    at = here + 1 + np.repeat(np.arange(len(words.counts)), words.counts)[here]
+    return ((cls[at - 1] * (JOINED + 1) + cls[at + 1]) * (JOINED + 1) + ending_class[ending(words)[here]]).astype(np.int32)
+
+
+def joined_words(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """(row, n, before, class, after) of each of the ``others`` of all texts, by their ``places``.
+
+    ``words`` has the count and, if learned, the class of each word. Of two such words side
+    by side, the pair is told by the second: ``after`` is then ``JOINED``.
+    """
+    size = JOINED + 1
+    each = texts.select("row", "places", F.posexplode("others").alias("at", "word")).withColumn("place", F.get("places", "at"))
+    found = each.drop("places").join(words, "word", "left")
+    found = found.withColumn("class", F.coalesce("class", F.col("place") % size).cast("int"))
+    before = F.floor(F.col("place") / (size * size)).cast("int")
+    in_order = Window.partitionBy("row").orderBy("at")
+    return found.select(
+        "row", "n", F.when(before == JOINED, F.lag("class").over(in_order)).otherwise(before).alias("before"),
+        "class", (F.floor(F.col("place") / size) % size).cast("int").alias("after"),
+    )
+
+
+def other_pairs(docs: DataFrame, word: np.ndarray, word_class: np.ndarray, ending_class: np.ndarray, words: DataFrame) -> np.ndarray:
+    """Counts of the class pairs that ``class_pairs`` leaves out, where classes are joined."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, stop in text_slices(batch.column(0)):
+                found = hashed_words(batch.column(0).slice(start, stop - start))
+                cls = class_sequence(found, word, word_class, np.full(ENDINGS, JOINED))
+                rare = lookup(word, found.hashes) < 0
+                text = np.repeat(np.arange(len(found.counts)), found.counts)
+                offsets = pa.array(np.append(0, np.bincount(text[rare], minlength=len(found.counts)).cumsum()).astype(np.int32))
+                lists = [found.hashes[rare].view(np.int64), places(found, cls, rare, ending_class)]
+                yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(offsets, pa.array(x)) for x in lists], ["others", "places"])
+
+    marked = docs.select("text").mapInArrow(mark, "others array<long>, places array<int>")
+    marked = marked.withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    table = joined_words(marked, words).groupBy("before", "class", "after").agg(F.count("*").alias("n")).toArrow()
+    before, cls, after, n = (table[c].to_numpy() for c in ("before", "class", "after", "n"))
+    pairs = np.zeros((JOINED + 1, JOINED + 1))
+    np.add.at(pairs, (before, cls), n)
+    np.add.at(pairs, (cls, after), n)
+    return pairs[:JOINED, :JOINED]
+
+
 def class_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", held_out=None) -> DataFrame:
     """Log10 probabilities of all texts under a class model of those not held out.
 
     ``held_out`` is a boolean column (by default: nothing is). Words are parted by spaces,
-    with A-Z in lower case; each text ends with an end token. Counts of frequent words
-    travel with the tasks; those of all others are joined, so every count is exact.
+    with A-Z in lower case; each text ends with an end token. Every count is exact, and every
+    word seen often enough has a class of its own.
 
     Returns a row per input row: id, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen
     in training), ``train_tokens``, ``base_score`` (the smoothed unigram model) and
@@ -269,8 +362,17 @@ def class_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     order = np.argsort(word[:learned])
     known_word, word_class = word[:learned][order], word_class[order]
     pairs = class_pairs(training, known_word, word_class, ending_class)
+    # Whether words beyond those sent to the tasks are learned too: their classes are joined.
+    joins = any(4 * np.log2(LEARNED_COUNT) < s + 1 <= least for s in groups)
+    words, rest_class = counts.select("word", "n"), ending_class
+    if joins:
+        others = other_classes(training, known_word, word_class, ending_class, pairs)
+        words = counts.join(others, "word", "left").checkpoint()
+        rest_class = np.full(ENDINGS, JOINED)
     word_class = neighbour_classes(training, known_word, word_class, ending_class, order >= OWN_WORDS, pairs)
-    pairs = class_pairs(training, known_word, word_class, ending_class) + SMOOTHING
+    pairs = class_pairs(training, known_word, word_class, rest_class) + SMOOTHING
+    if joins:
+        pairs += other_pairs(training, known_word, word_class, ending_class, words)
     moves = np.log10(pairs / pairs.sum(axis=1, keepdims=True))
 
     by_ending = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toArrow()
@@ -282,8 +384,16 @@ def class_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ending_words -= np.bincount(word_ending[:learned], minlength=ENDINGS)
     class_n = np.bincount(ending_class, ending_n, CLASSES + 1) + np.bincount(word_class, n[:learned][order], CLASSES + 1)
     class_words = np.bincount(ending_class, ending_words, CLASSES + 1) + np.bincount(word_class, minlength=CLASSES + 1)
+    if joins:
+        moved = words.where("class is not null").groupBy("ending", "class").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toArrow()
+        start, to = ending_class[moved["ending"].to_numpy()], moved["class"].to_numpy()
+        for total, part in ((class_n, moved["n"].to_numpy()), (class_words, moved["words"].to_numpy())):
+            np.add.at(total, to, part)
+            np.subtract.at(total, start, part)
     class_n[CLASSES], class_words[CLASSES] = texts, texts > 0
-    within = np.log10(class_n + SMOOTHING * (class_words + 1))
+    # What each step from class to class is worth; 0 where one of them is joined later.
+    worth = np.zeros((JOINED + 1, JOINED + 1))
+    worth[:JOINED, :JOINED] = moves - np.log10(class_n + SMOOTHING * (class_words + 1))
     order = np.argsort(word)
     word, log_n = word[order], np.log10(n[order] + SMOOTHING)
     log_end = np.log10(texts + SMOOTHING)
@@ -294,8 +404,8 @@ def class_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 part = batch.slice(start, stop - start)
                 words = hashed_words(part.column(2))
                 text = np.repeat(np.arange(len(part)), words.counts)
-                cls = class_sequence(words, known_word, word_class, ending_class)
-                steps = np.concatenate([[0.0], (moves[cls[:-1], cls[1:]] - within[cls[1:]]).cumsum()])
+                cls = class_sequence(words, known_word, word_class, rest_class)
+                steps = np.concatenate([[0.0], worth[cls[:-1], cls[1:]].cumsum()])
                 begin, end = ragged(words.counts + 1)
                 at = lookup(word, words.hashes)
                 known, rare = at >= 0, at < 0
@@ -305,14 +415,27 @@ def class_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 found = np.bincount(text[known], minlength=len(part)) + (texts > 0)
                 columns = [part.column(0), part.column(1), pa.array(words.counts + 1), pa.array(found), pa.array(logs)]
                 columns += [pa.array(steps[end] - steps[begin]), others]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "held_out", "n_tokens", "known", "logs", "steps", "others"])
+                if joins:
+                    columns.append(pa.ListArray.from_arrays(offsets, pa.array(places(words, cls, rare, ending_class))))
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     id_type = docs.schema[id_col].dataType.simpleString()
     schema = f"id {id_type}, held_out boolean, n_tokens long, known long, logs double, steps double, others array<long>"
+    names = ["id", "held_out", "n_tokens", "known", "logs", "steps", "others"]
+    if joins:
+        schema, names = schema + ", places array<int>", [*names, "places"]
     scored = rows.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    others = scored.select("row", F.explode("others").alias("word")).join(counts.select("word", "n"), "word", "left")
+    if joins:
+        gain = F.lit(worth.ravel())
+        others = joined_words(scored, words).withColumn(
+            "steps", F.get(gain, F.col("before") * (JOINED + 1) + F.col("class")) + F.get(gain, F.col("class") * (JOINED + 1) + F.col("after"))
+        )
+    else:
+        others = scored.select("row", F.explode("others").alias("word")).join(words, "word", "left").withColumn("steps", F.lit(0.0))
     others = others.groupBy("row").agg(
-        F.count("n").alias("more_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("more_logs")
+        F.count("n").alias("more_known"),
+        F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("more_logs"),
+        F.sum("steps").alias("more_steps"),
     )
     logs = F.col("logs") + F.coalesce("more_logs", F.lit(0.0))
     return scored.drop("others").join(others, "row", "left").select(
@@ -322,5 +445,5 @@ def class_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(int(tokens)).cast("long").alias("train_tokens"),
         (logs - F.col("n_tokens") * float(np.log10(tokens + SMOOTHING * (kinds + 1)))).alias("base_score"),
-        (logs + F.col("steps")).alias("score"),
+        (logs + F.col("steps") + F.coalesce("more_steps", F.lit(0.0))).alias("score"),
     )
