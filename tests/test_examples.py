@@ -31,3 +31,17 @@ def test_sorted_rows_hold_whole_numbers_as_short_integers(spark):
     plan = distinct_examples(rows)._jdf.queryExecution().optimizedPlan().toString()
     below = plan.split("Aggregate", 1)[1]
     assert "as array<smallint>" in below and "whole_features" in below
+
+
+def test_splits_of_the_table_are_not_sorted(spark):
+    rows = spark.createDataFrame([(1, [3.0] * 784)] * 2, "example_id long, features array<double>")
+    above, below = distinct_examples(rows)._jdf.queryExecution().executedPlan().toString().split("Exchange")
+    assert "SortAggregate" in above and "Sort" not in below
+
+
+def test_many_copies_and_missing_ids_count_once(spark):
+    ids = [7] * 500 + list(range(20)) + [None] * 30
+    rows = spark.createDataFrame([(i, [1.0, 0.5]) for i in ids], "example_id long, features array<double>")
+    assert sorted(map(repr, (r.example_id for r in distinct_examples(rows).collect()))) == sorted(
+        map(repr, [*range(20), None])
+    )
