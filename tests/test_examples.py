@@ -2,7 +2,7 @@
 
 import math
 
-from vecpipe.sources.examples import distinct_examples
+from vecpipe.sources.examples import distinct_examples, read_clean_examples, read_quarantine, write_validated_examples
 
 # Made-up vectors: whole numbers, fractions, numbers beyond short integers, and faulty ones.
 VECTORS = [
@@ -45,3 +45,15 @@ def test_many_copies_and_missing_ids_count_once(spark):
     assert sorted(map(repr, (r.example_id for r in distinct_examples(rows).collect()))) == sorted(
         map(repr, [*range(20), None])
     )
+
+
+def test_validated_table_keeps_vectors_and_splits(spark, scratch):
+    # Made-up examples: whole and fractional vectors in every split, one of them too short.
+    rows = [(i, split, 1.0, [i + part, 2.0]) for i, (split, part) in enumerate(
+        [("train", 0.0), ("test", 0.5), ("train", 0.25), ("score", 0.0), ("test", 0.0)]
+    )] + [(9, "train", 1.0, [1.0])]
+    schema = "example_id long, split string, label double, features array<double>"
+    out = write_validated_examples(spark.createDataFrame(rows + rows, schema), f"{scratch}/validated", 2)
+    found = read_clean_examples(spark, out).select("example_id", "split", "label", "features").collect()
+    assert sorted(map(tuple, found)) == rows[:-1]
+    assert [tuple(r) for r in read_quarantine(spark, out).collect()] == [(9, "train", "width")]
